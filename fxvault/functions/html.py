@@ -9,6 +9,7 @@ in any case and attribute values in either quote style.
 from __future__ import annotations
 
 import html.entities
+import json
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -68,9 +69,13 @@ def _decode_numeric(text: Column, pattern: str, radix: int) -> Column:
 
 
 @lru_cache(maxsize=1)
+def _named_entity_json() -> str:
+    return json.dumps(_named_entity_table(), sort_keys=True)
+
+
 def _named_entity_map() -> Column:
-    table = _named_entity_table()
-    return F.create_map(*[F.lit(v) for item in sorted(table.items()) for v in item])
+    """The entity table as one JSON literal; the optimizer folds it to a single map constant."""
+    return F.from_json(F.lit(_named_entity_json()), "map<string,string>")
 
 
 def _decode_named(text: Column) -> Column:
@@ -122,11 +127,15 @@ def anchor_href(element: Column) -> Column:
     return F.when(open_tag.rlike(HREF_PRESENT), decode_entities(value))
 
 
+def anchor_elements(body: Column) -> Column:
+    """Every visible ``a`` element of a page in document order, as raw markup."""
+    return F.regexp_extract_all(visible_markup(body), F.lit(ANCHOR), 0)
+
+
 def anchors(body: Column) -> Column:
     """Every visible anchor of a page in document order, as ``array<struct<href, text>>``."""
-    elements = F.regexp_extract_all(visible_markup(body), F.lit(ANCHOR), 0)
     return F.transform(
-        elements,
+        anchor_elements(body),
         lambda a: F.struct(anchor_href(a).alias("href"), anchor_text(a).alias("text")),
     )
 
@@ -136,6 +145,15 @@ def href_contains(href: Column, part: Column) -> Column:
     return F.coalesce(F.instr(href, part) > 0, F.lit(False))
 
 
-def matching_anchors(all_anchors: Column, part: Column) -> Column:
-    """The anchors whose href contains ``part``, in document order."""
-    return F.filter(all_anchors, lambda a: href_contains(a["href"], part))
+def matching_elements(elements: Column, part: Column) -> Column:
+    """The raw anchor elements whose href contains ``part``, in document order.
+
+    Only hrefs are read here; text is cleaned later for the anchors that are used.
+    An element holding neither the substring nor any '&' cannot have a decoded
+    href holding it, so such elements are dropped before their href is parsed.
+    """
+    def wanted(a: Column) -> Column:
+        maybe = (F.instr(a, part) > 0) | (F.instr(a, "&") > 0)
+        return F.coalesce(maybe, F.lit(False)) & href_contains(anchor_href(a), part)
+
+    return F.filter(elements, wanted)

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxvault.functions.dates import effective_date
-from fxvault.functions.html import anchors, href_contains, matching_anchors
+from fxvault.functions.html import (
+    anchor_elements,
+    anchor_href,
+    anchor_text,
+    href_contains,
+    matching_elements,
+)
 from fxvault.functions.numbers import comma_decimal
 from fxvault.functions.xml import xml_reading
 
@@ -42,6 +48,29 @@ def pair_hrefs(currency_refs: DataFrame) -> DataFrame:
     return currency_refs.select("source", "pair", "href_part").dropDuplicates(["source", "pair"])
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that later expressions read several times, evaluated once per row.
+
+    The values pass through a generator, which the optimizer never inlines
+    into the expressions that read them.
+    """
+    packed = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing, when the scan gives too few tasks.
+
+    Large inputs already arrive in many splits and are left alone, so the
+    bodies are shuffled only when the input is small.
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _with_kind(payloads: DataFrame, rate_sources: DataFrame) -> DataFrame:
     return payloads.join(source_kinds(rate_sources), "source", "inner")
 
@@ -61,17 +90,25 @@ def payload_readings(payloads: DataFrame, rate_sources: DataFrame,
     """
     pages = _with_kind(payloads, rate_sources).join(pair_hrefs(currency_refs),
                                                    ["source", "pair"], "left")
-    matched = matching_anchors(anchors(_ok_body("html")), F.col("href_part"))
-    read = pages.select(
+    base = spread_for_parsing(pages.select(
+        "payload_id", "source", "pair", "url", "fetched_at", "status", "kind", "href_part",
+        "body"))
+    matched = computed_once(
+        base, matched=matching_elements(anchor_elements(_ok_body("html")), F.col("href_part")))
+    first_two = computed_once(
+        matched,
+        n_anchors=F.size("matched").cast("int"),
+        purchase_text=anchor_text(F.get("matched", 0)),
+        sale_text=anchor_text(F.get("matched", 1)),
+    )
+    read = first_two.select(
         "payload_id", "source", "pair", "url", "fetched_at", "status", "kind",
-        matched.alias("matched"),
+        "n_anchors", "purchase_text", "sale_text",
         xml_reading(_ok_body("xml")).alias("xml"),
     )
     texts = read.select(
         "payload_id", "source", "pair", "url", "fetched_at", "status", "kind",
-        F.size("matched").cast("int").alias("n_anchors"),
-        F.get("matched", 0)["text"].alias("purchase_text"),
-        F.get("matched", 1)["text"].alias("sale_text"),
+        "n_anchors", "purchase_text", "sale_text",
         F.col("xml.well_formed").alias("well_formed"),
         F.col("xml.n_records").alias("n_records"),
         F.col("xml.value_text").alias("value_text"),
@@ -155,17 +192,22 @@ def _html_anchor_rows(payloads: DataFrame, rate_sources: DataFrame,
     pages = (_with_kind(payloads, rate_sources)
              .filter((F.col("kind") == "html") & (F.col("status") == OK_STATUS))
              .join(pair_hrefs(currency_refs), ["source", "pair"], "left"))
-    found = anchors(F.col("body"))
+    found = anchor_elements(F.col("body"))
     if matching_only:
-        found = matching_anchors(found, F.col("href_part"))
+        found = matching_elements(found, F.col("href_part"))
+    pages = spread_for_parsing(pages.select("payload_id", "href_part", "body"))
     exploded = pages.select("payload_id", "href_part", F.posexplode(found).alias("i", "a"))
-    return exploded.select(
-        "payload_id",
-        (F.col("i") + 1).cast("int").alias("position"),
-        F.col("a.href").alias("href"),
-        F.col("a.text").alias("text"),
-        href_contains(F.col("a.href"), F.col("href_part")).alias("matches"),
-    ).dropDuplicates(["payload_id", "position"])
+    with_href = computed_once(exploded, href=anchor_href(F.col("a")))
+    columns = {
+        "payload_id": F.col("payload_id"),
+        "position": (F.col("i") + 1).cast("int"),
+        "href": F.col("href"),
+        "matches": href_contains(F.col("href"), F.col("href_part")),
+    }
+    if matching_only:
+        columns["text"] = anchor_text(F.col("a"))
+    return with_href.select(*[v.alias(k) for k, v in columns.items()]).dropDuplicates(
+        ["payload_id", "position"])
 
 
 def anchor_texts(payloads: DataFrame, rate_sources: DataFrame,

@@ -422,3 +422,61 @@ def vault_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def satellite_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return C.satellite_key_collisions(_tables(spark, folder).vault_rate_values)
+
+
+# ---- streams --------------------------------------------------------------------------------
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_stage_payloads(spark: SparkSession, folder: str, payload_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stage the payload files landing in ``payload_dir`` as a stream, then list what was staged.
+
+    ``folder`` supplies the source configuration (rate_sources, currency_refs).
+    """
+    from fxvault.streaming.stage_stream import stage_stream
+
+    t = _tables(spark, folder)
+    root = session.new_run_dir(spark, "stream_stage_payloads")
+    wh = Warehouse(spark, root + "/warehouse")
+    _run_to_end(stage_stream(spark, payload_dir, t.rate_sources, t.currency_refs, wh,
+                             root + "/checkpoints/stage",
+                             max_files_per_trigger=max_files_per_trigger))
+    return ST.staged_payloads(wh)
+
+
+def stream_vault_load(spark: SparkSession, folder: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load a copy of the stage into a copy of the vault as a stream; return the rows it added."""
+    from fxvault.streaming.vault_stream import vault_stream
+
+    t = _tables(spark, folder)
+    wh = _warehouse(spark, folder, "stream_vault_load", seed_vault=True, seed_stage=True)
+    _run_to_end(vault_stream(spark, wh, wh.root + "/_checkpoints/vault",
+                             max_files_per_trigger=max_files_per_trigger))
+    given = t.vault_rate_values.select(*V.SATELLITE_KEY)
+    return wh.read("vault_rate_values").join(given, V.SATELLITE_KEY, "left_anti")
+
+
+def stream_end_to_end(spark: SparkSession, folder: str, payload_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payload files stream into the stage, the stage streams into the vault, the mart follows."""
+    from fxvault.streaming.stage_stream import stage_stream
+    from fxvault.streaming.vault_stream import vault_stream
+
+    t = _tables(spark, folder)
+    root = session.new_run_dir(spark, "stream_end_to_end")
+    wh = Warehouse(spark, root + "/warehouse").ensure()
+    name = M.publish_view(spark, MART_NAMESPACE, "vw_stream_exchange_rate_value",
+                          M.mart_view_sql(wh.path("vault_rate_values"), wh.path("vault_links"),
+                                          wh.path("vault_pairs"), wh.path("vault_rate_types")))
+    _run_to_end(stage_stream(spark, payload_dir, t.rate_sources, t.currency_refs, wh,
+                             root + "/checkpoints/stage",
+                             max_files_per_trigger=max_files_per_trigger))
+    _run_to_end(vault_stream(spark, wh, root + "/checkpoints/vault",
+                             max_files_per_trigger=max_files_per_trigger))
+    return spark.table(name)

@@ -80,13 +80,21 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
                        lookback: timedelta | None = timedelta(0),
                        until: datetime | None = None,
                        only_source: str | None = None,
-                       quarantine: bool = True) -> tuple[DataFrame, int]:
-    """Keyed observations of the next load, and the number of rows quarantined."""
+                       quarantine: bool = True,
+                       stage_frames: dict[str, DataFrame] | None = None
+                       ) -> tuple[DataFrame, int]:
+    """Keyed observations of the next load, and the number of rows quarantined.
+
+    ``stage_frames`` replaces the stage tables by given rows (a micro-batch).
+    """
     marks = O.source_watermarks(wh.read("vault_rate_values"))
     parts = []
     quarantined = 0
     for spec in SPECS:
-        stage = wh.read(spec.stage_table)
+        if stage_frames is not None:
+            stage = stage_frames[spec.stage_table]
+        else:
+            stage = wh.read(spec.stage_table)
         if only_source is not None:
             stage = stage.filter(F.col("exchange_name") == F.lit(only_source))
         if sources is not None:
@@ -104,7 +112,8 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
 
 def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
          lookback: timedelta | None = timedelta(0), until: datetime | None = None,
-         only_source: str | None = None, stop_after: str | None = None) -> LoadResult:
+         only_source: str | None = None, stop_after: str | None = None,
+         stage_frames: dict[str, DataFrame] | None = None) -> LoadResult:
     """Load the chosen sources' new staged rows into the vault at ``load_ts``.
 
     ``sources`` holds ``source, kind, rate_types`` rows; None loads every
@@ -113,7 +122,8 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
     """
     wh.ensure()
     work_dir = os.path.join(wh.root, "_loads", f"{load_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
-    obs, quarantined = batch_observations(wh, sources, lookback, until, only_source)
+    obs, quarantined = batch_observations(wh, sources, lookback, until, only_source,
+                                          stage_frames=stage_frames)
     obs = _materialise(obs, os.path.join(work_dir, "observations"))
     candidates = _materialise(V.satellite_candidates(obs), os.path.join(work_dir, "candidates"))
     conflict = V.key_conflicts(candidates).limit(1).collect()

@@ -57,12 +57,16 @@ def stage_payloads(wh: Warehouse, readings: DataFrame, work_dir: str,
                    ids: str = RANDOM_IDS, strict: bool = False) -> StageResult:
     """Stage every payload that yields a rate; quarantine the others with their reason.
 
-    ``readings`` is the output of :func:`fxvault.operators.extract.payload_readings`.
+    ``readings`` is the output of :func:`fxvault.operators.extract.payload_readings`;
+    it is written once, narrow (no page bodies), and every append reads that copy.
     With ``strict`` the run fails before any write if any payload is rejected.
     Derived ids make a repeated run over the same payloads add nothing.
     """
     wh.ensure()
     spark = readings.sparkSession
+    readings_path = os.path.join(work_dir, "readings")
+    readings.write.mode("overwrite").parquet(readings_path)
+    readings = spark.read.schema(readings.schema).parquet(readings_path)
     if strict and readings.filter(F.col("outcome") != X.OK).limit(1).count():
         raise RejectedPayloads("some payloads yield no rate; nothing was staged")
     quotes = _with_rid(X.quote_rows(readings), "quote", ids)
@@ -82,11 +86,33 @@ def stage_payloads(wh: Warehouse, readings: DataFrame, work_dir: str,
         "stage_fixings": wh.append("stage_fixings",
                                    _absent_rids(fixings, wh.read("stage_fixings"))),
     }
+    staged = quotes.select("payload_id", F.lit("quote").alias("kind"), "rid",
+                           F.col("timestamp").alias("fetched_at")).unionByName(
+        fixings.select("payload_id", F.lit("fixing").alias("kind"), "rid",
+                       F.col("timestamp").alias("fetched_at")))
+    counts["payload_log"] = wh.append("payload_log", staged.join(
+        wh.read("payload_log").select("payload_id"), "payload_id", "left_anti"))
     fresh_rejects = rejects.join(wh.read("payload_quarantine").select("payload_id"),
                                  "payload_id", "left_anti")
     counts["payload_quarantine"] = wh.append("payload_quarantine", fresh_rejects)
     return StageResult(quotes=quotes, fixings=fixings, rejects=rejects, counts=counts)
 
 
+def staged_payloads(wh: Warehouse) -> DataFrame:
+    """Every staged payload with its stage row, tagged quote or fixing."""
+    log = wh.read("payload_log")
+    quotes = wh.read("stage_quotes").select(
+        "rid", "timestamp", "exchange_name", "currency_code",
+        F.col("purchase_rate").alias("buy"), F.col("sale_rate").alias("sell"),
+        F.lit(None).cast("decimal(38,18)").alias("rate"), F.lit(None).cast("date").alias("rate_date"))
+    fixings = wh.read("stage_fixings").select(
+        "rid", "timestamp", "exchange_name", "currency_code",
+        F.lit(None).cast("decimal(38,18)").alias("buy"),
+        F.lit(None).cast("decimal(38,18)").alias("sell"), "rate", "rate_date")
+    rows = quotes.unionByName(fixings)
+    return log.join(rows, "rid").select("kind", "payload_id", "timestamp", "exchange_name",
+                                        "currency_code", "buy", "sell", "rate", "rate_date")
+
+
 def new_work_dir(wh: Warehouse, label: str) -> str:
     return os.path.join(wh.root, "_staging", f"{label}-{uuid.uuid4().hex[:8]}")

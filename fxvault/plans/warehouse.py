@@ -25,6 +25,7 @@ TABLES: dict[str, StructType] = {
     "vault_rate_values": schemas.SATELLITE,
     "stage_quarantine": schemas.STAGE_QUARANTINE,
     "payload_quarantine": schemas.PAYLOAD_QUARANTINE,
+    "payload_log": schemas.PAYLOAD_LOG,
 }
 STAGE_TABLES = ("stage_quotes", "stage_fixings")
 VAULT_TABLES = ("vault_pairs", "vault_rate_types", "vault_links", "vault_rate_values")

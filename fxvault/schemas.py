@@ -107,6 +107,12 @@ PAYLOAD_QUARANTINE = _struct(
     ("status", IntegerType()), ("fetched_at", TimestampType()), ("reason", StringType()),
 )
 
+# Which stage row each staged payload became.
+PAYLOAD_LOG = _struct(
+    ("payload_id", LongType()), ("kind", StringType()), ("rid", StringType()),
+    ("fetched_at", TimestampType()),
+)
+
 TABLE_SCHEMAS = {
     "payloads": PAYLOADS,
     "stage_quotes": STAGE_QUOTES,
