@@ -80,39 +80,52 @@ def _ok_body(kind: str) -> Column:
     return F.when(ok, F.col("body"))
 
 
-def payload_readings(payloads: DataFrame, rate_sources: DataFrame,
-                     currency_refs: DataFrame) -> DataFrame:
-    """Everything read from each payload of a configured source, one row per payload_id.
-
-    HTML pages give the matching anchors' count, texts and rates; XML documents
-    give well-formedness, the Record count and the first Value. ``outcome`` is
-    ``ok`` or the first reason the payload yields no rate.
-    """
-    pages = _with_kind(payloads, rate_sources).join(pair_hrefs(currency_refs),
-                                                   ["source", "pair"], "left")
-    base = spread_for_parsing(pages.select(
-        "payload_id", "source", "pair", "url", "fetched_at", "status", "kind", "href_part",
-        "body"))
+def _html_readings(pages: DataFrame) -> DataFrame:
+    html = spread_for_parsing(pages.filter(F.col("kind") == "html"))
     matched = computed_once(
-        base, matched=matching_elements(anchor_elements(_ok_body("html")), F.col("href_part")))
+        html, matched=matching_elements(anchor_elements(_ok_body("html")), F.col("href_part")))
     first_two = computed_once(
         matched,
         n_anchors=F.size("matched").cast("int"),
         purchase_text=anchor_text(F.get("matched", 0)),
         sale_text=anchor_text(F.get("matched", 1)),
     )
-    read = first_two.select(
-        "payload_id", "source", "pair", "url", "fetched_at", "status", "kind",
-        "n_anchors", "purchase_text", "sale_text",
-        xml_reading(_ok_body("xml")).alias("xml"),
-    )
-    texts = read.select(
-        "payload_id", "source", "pair", "url", "fetched_at", "status", "kind",
-        "n_anchors", "purchase_text", "sale_text",
+    return first_two.select(
+        *_PAYLOAD_COLUMNS, "n_anchors", "purchase_text", "sale_text",
+        F.lit(None).cast("boolean").alias("well_formed"),
+        F.lit(None).cast("int").alias("n_records"),
+        F.lit(None).cast("string").alias("value_text"))
+
+
+def _xml_readings(pages: DataFrame) -> DataFrame:
+    xml = spread_for_parsing(pages.filter(F.col("kind") == "xml"))
+    read = xml.select(*_PAYLOAD_COLUMNS, xml_reading(_ok_body("xml")).alias("xml"))
+    return read.select(
+        *_PAYLOAD_COLUMNS,
+        F.lit(None).cast("int").alias("n_anchors"),
+        F.lit(None).cast("string").alias("purchase_text"),
+        F.lit(None).cast("string").alias("sale_text"),
         F.col("xml.well_formed").alias("well_formed"),
         F.col("xml.n_records").alias("n_records"),
-        F.col("xml.value_text").alias("value_text"),
-    )
+        F.col("xml.value_text").alias("value_text"))
+
+
+_PAYLOAD_COLUMNS = ["payload_id", "source", "pair", "url", "fetched_at", "status", "kind"]
+
+
+def payload_readings(payloads: DataFrame, rate_sources: DataFrame,
+                     currency_refs: DataFrame) -> DataFrame:
+    """Everything read from each payload of a configured source, one row per payload_id.
+
+    HTML pages give the matching anchors' count, texts and rates; XML documents
+    give well-formedness, the Record count and the first Value. ``outcome`` is
+    ``ok`` or the first reason the payload yields no rate. The two kinds are
+    read in separate branches of a union, so a job that needs one kind never
+    parses the other.
+    """
+    pages = _with_kind(payloads, rate_sources).join(pair_hrefs(currency_refs),
+                                                   ["source", "pair"], "left")
+    texts = _html_readings(pages).unionByName(_xml_readings(pages))
     rates = texts.withColumns({
         "purchase_rate": comma_decimal(F.col("purchase_text")),
         "sale_rate": comma_decimal(F.col("sale_text")),
