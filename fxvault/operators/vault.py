@@ -57,10 +57,14 @@ def satellite_candidates(obs: DataFrame) -> DataFrame:
     """One row per satellite key of the batch, with its count of distinct rounded rates.
 
     ``n_rates`` above one means one link and key carry two rates, which must
-    stop the load.
+    stop the load. Stage rows equal but for ``rid`` give equal observations,
+    which this one aggregate absorbs, so the batch is shuffled once. The pair
+    and rate-type columns ride along, so hubs and links derive from the result.
     """
     rounded = obs.withColumn("rate_value", vault_rate(F.col("rate")))
     return rounded.groupBy(*SATELLITE_KEY).agg(
+        F.min("currency_pair_hk").alias("currency_pair_hk"),
+        F.min("rate_type_hk").alias("rate_type_hk"),
         F.count_distinct("rate_value").alias("n_rates"),
         F.min("rate_value").alias("rate_value"),
         F.min("rate_date").alias("rate_date"),

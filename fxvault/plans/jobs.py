@@ -218,11 +218,11 @@ def repeated_fixing_dates(spark: SparkSession, folder: str) -> DataFrame:
 # ---- deltas of the next load ----------------------------------------------------------------
 
 def _next_batch(t: Tables) -> DataFrame:
-    """Keyed observations the next load of every configured source would take."""
+    """Satellite key candidates of the next load of every configured source."""
     wh = Warehouse(t.spark, "", external={
         n: table_path(t.folder, n) for n in (*STAGE_TABLES, *VAULT_TABLES)})
     obs, _ = L.batch_observations(wh, L.configured(t.rate_sources), quarantine=False)
-    return obs
+    return V.satellite_candidates(obs)
 
 
 def hub_pair_delta(spark: SparkSession, folder: str,
@@ -246,7 +246,7 @@ def link_delta(spark: SparkSession, folder: str,
 
 def batch_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return V.key_conflicts(V.satellite_candidates(_next_batch(t)))
+    return V.key_conflicts(_next_batch(t))
 
 
 # ---- loads ----------------------------------------------------------------------------------
@@ -368,7 +368,7 @@ def stage_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for spec, stage in zip(SPECS, (t.stage_quotes, t.stage_fixings)):
         good = stage.filter(F.size(O.rule_breaks(spec)) == 0)
-        parts.append(O.to_observations(O.distinct_groups(good, spec), spec))
+        parts.append(O.to_observations(good, spec))
     obs = O.with_keys(parts[0].unionByName(parts[1]))
     candidates = V.satellite_candidates(obs)
     checked = candidates.withColumn("rate_value", F.when(

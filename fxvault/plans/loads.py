@@ -85,6 +85,8 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
                        ) -> tuple[DataFrame, int]:
     """Keyed observations of the next load, and the number of rows quarantined.
 
+    Rows equal but for ``rid`` are not collapsed here; the key aggregate of
+    :func:`fxvault.operators.vault.satellite_candidates` absorbs them.
     ``stage_frames`` replaces the stage tables by given rows (a micro-batch).
     """
     marks = O.source_watermarks(wh.read("vault_rate_values"))
@@ -106,7 +108,7 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
         if quarantine:
             quarantined += _quarantine(wh, flagged, spec)
         good = flagged.filter(F.size("reasons") == 0).drop("reasons")
-        parts.append(O.to_observations(O.distinct_groups(good, spec), spec))
+        parts.append(O.to_observations(good, spec))
     return O.with_keys(parts[0].unionByName(parts[1])), quarantined
 
 
@@ -124,7 +126,6 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
     work_dir = os.path.join(wh.root, "_loads", f"{load_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     obs, quarantined = batch_observations(wh, sources, lookback, until, only_source,
                                           stage_frames=stage_frames)
-    obs = _materialise(obs, os.path.join(work_dir, "observations"))
     candidates = _materialise(V.satellite_candidates(obs), os.path.join(work_dir, "candidates"))
     conflict = V.key_conflicts(candidates).limit(1).collect()
     if conflict:
@@ -136,17 +137,17 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
     if sources is not None:
         declared = V.declared_rate_types(sources)
     else:
-        declared = obs.select("source", "rate_type").distinct()
+        declared = candidates.select("source", "rate_type").distinct()
 
     metrics = {"stage_quarantine": quarantined}
     for step in APPEND_STEPS:
         current = wh.read(step)
         if step == "vault_pairs":
-            delta = V.hub_pair_delta(obs, current, load_ts)
+            delta = V.hub_pair_delta(candidates, current, load_ts)
         elif step == "vault_rate_types":
             delta = V.hub_rate_type_delta(declared, current, load_ts)
         elif step == "vault_links":
-            delta = V.link_delta(obs, current, load_ts)
+            delta = V.link_delta(candidates, current, load_ts)
         else:
             delta = V.satellite_delta(candidates, current, load_ts)
         metrics[step] = wh.append(step, delta, label=f"load_{step}")
