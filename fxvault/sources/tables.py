@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fxvault.schemas import TABLE_SCHEMAS
 
@@ -15,28 +14,32 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` and cast it to the declared schema.
+    """Read ``<folder>/<name>.parquet`` with its declared schema.
 
-    Columns are selected by name, so the scan reads only what later steps use.
+    Known tables are read with their fixed schema, which skips schema
+    inference; later steps select columns by name, so the scan reads only
+    what they use.
     """
-    df = spark.read.parquet(table_path(folder, name))
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(folder, name))
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 class Tables:
-    """Lazy accessor for the tables of one dataset folder."""
+    """Lazy accessor for the tables of one dataset folder; each table is read once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.folder, name)
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return self[name]
