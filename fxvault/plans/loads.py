@@ -61,13 +61,17 @@ def stage_sources(wh: Warehouse) -> DataFrame:
     return parts[0].unionByName(parts[1]).filter(F.col("source").isNotNull())
 
 
-def _quarantine(wh: Warehouse, flagged: DataFrame, spec: StageSpec) -> int:
-    rows = flagged.filter(F.size("reasons") > 0).select(
+def _held_back(flagged: DataFrame, spec: StageSpec) -> DataFrame:
+    return flagged.filter(F.size("reasons") > 0).select(
         F.lit(spec.stage_table).alias("table_name"), "rid", "timestamp", "exchange_name",
         "currency_code", "reasons")
-    fresh = rows.join(wh.read("stage_quarantine").select("table_name", "rid"),
-                      ["table_name", "rid"], "left_anti")
-    return wh.append("stage_quarantine", fresh, label=f"quarantine_{spec.stage_table}")
+
+
+def _quarantine(wh: Warehouse, held_back: DataFrame) -> int:
+    """Append rows breaking a column rule, once: a rerun finds them already held back."""
+    fresh = held_back.join(wh.read("stage_quarantine").select("table_name", "rid"),
+                           ["table_name", "rid"], "left_anti")
+    return wh.append("stage_quarantine", fresh, label="quarantine")
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -91,7 +95,7 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
     """
     marks = O.source_watermarks(wh.read("vault_rate_values"))
     parts = []
-    quarantined = 0
+    held_back = []
     for spec in SPECS:
         if stage_frames is not None:
             stage = stage_frames[spec.stage_table]
@@ -105,10 +109,10 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
             stage = stage.join(chosen, "exchange_name", "left_semi")
         new = O.select_new_rows(stage, marks, lookback, until)
         flagged = new.withColumn("reasons", O.rule_breaks(spec))
-        if quarantine:
-            quarantined += _quarantine(wh, flagged, spec)
+        held_back.append(_held_back(flagged, spec))
         good = flagged.filter(F.size("reasons") == 0).drop("reasons")
         parts.append(O.to_observations(good, spec))
+    quarantined = _quarantine(wh, held_back[0].unionByName(held_back[1])) if quarantine else 0
     return O.with_keys(parts[0].unionByName(parts[1])), quarantined
 
 

@@ -1,5 +1,6 @@
 """Payload readers: the documented payload cases and a brute-force check on real pages."""
 
+import re
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -154,3 +155,57 @@ def test_href_match_matches_html_parser(spark, dataset):
             hit = href is not None and page.href_part is not None and page.href_part in href
             want[(page.payload_id, i)] = (href, hit)
     assert got == want
+
+
+def _plain_decimal(text):
+    if text is None:
+        return None
+    candidate = text.replace(",", ".")
+    if not re.fullmatch(r"[+-]?([0-9]{1,20}(\.[0-9]{0,18})?|\.[0-9]{1,18})", candidate):
+        return None
+    return Decimal(candidate)
+
+
+def _brute_force_outcome(kind, status, body, href_part):
+    """Outcome and rates of one payload, read with the standard library parsers."""
+    if kind == "html":
+        found = [text for href, text in (page_anchors(body) if status == 200 else [])
+                 if href is not None and href_part is not None and href_part in href]
+        buy = _plain_decimal(found[0]) if len(found) > 0 else None
+        sell = _plain_decimal(found[1]) if len(found) > 1 else None
+        if status != 200:
+            return "http_status", buy, sell, None
+        if len(found) < 2:
+            return "unavailable", buy, sell, None
+        if buy is None or sell is None:
+            return "bad_number", buy, sell, None
+        return "ok", buy, sell, None
+    well_formed, n_records, value = read_rate_document(body if status == 200 else None)
+    rate = _plain_decimal(value)
+    if status != 200:
+        return "http_status", None, None, rate
+    if not well_formed:
+        return "malformed", None, None, rate
+    if n_records == 0:
+        return "unavailable", None, None, rate
+    if value is None:
+        return "malformed", None, None, rate
+    if rate is None:
+        return "bad_number", None, None, rate
+    return "ok", None, None, rate
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_outcomes_match_brute_force(spark, dataset):
+    fx_session.prepare(spark)
+    t = Tables(spark, data_dir(dataset))
+    got = {r.payload_id: (r.outcome, r.purchase_rate, r.sale_rate, r.rate) for r in
+           X.payload_readings(t.payloads, t.rate_sources, t.currency_refs).collect()}
+    kinds = {r.source: r.kind for r in t.rate_sources.collect()}
+    refs = {(r.source, r.pair): r.href_part for r in t.currency_refs.collect()}
+    want = {}
+    for p in t.payloads.collect():
+        if p.source in kinds:
+            want[p.payload_id] = _brute_force_outcome(kinds[p.source], p.status, p.body,
+                                                      refs.get((p.source, p.pair)))
+    assert got == want
