@@ -44,8 +44,11 @@ def source_kinds(rate_sources: DataFrame) -> DataFrame:
 
 
 def pair_hrefs(currency_refs: DataFrame) -> DataFrame:
-    """One href substring per (source, pair); repeated reference rows are copies."""
-    return currency_refs.select("source", "pair", "href_part").dropDuplicates(["source", "pair"])
+    """One href substring per (source, pair); repeated reference rows are copies.
+
+    Copies are equal rows, so a plain ``distinct`` (a hash aggregate) suffices.
+    """
+    return currency_refs.select("source", "pair", "href_part").distinct()
 
 
 def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -149,7 +152,8 @@ def payload_readings(payloads: DataFrame, rate_sources: DataFrame,
         .when(~html & F.col("rate").isNull(), F.lit(BAD_NUMBER))
         .otherwise(F.lit(OK))
     )
-    return rates.withColumn("outcome", outcome).dropDuplicates(["payload_id"])
+    # Copies of a payload read identically, so equal rows collapse with a hash aggregate.
+    return rates.withColumn("outcome", outcome).distinct()
 
 
 def html_quote_extract(readings: DataFrame) -> DataFrame:
@@ -225,8 +229,7 @@ def _html_anchor_rows(payloads: DataFrame, rate_sources: DataFrame,
     }
     if matching_only:
         columns["text"] = anchor_text(F.col("a"))
-    return with_href.select(*[v.alias(k) for k, v in columns.items()]).dropDuplicates(
-        ["payload_id", "position"])
+    return with_href.select(*[v.alias(k) for k, v in columns.items()]).distinct()
 
 
 def anchor_texts(payloads: DataFrame, rate_sources: DataFrame,
@@ -256,4 +259,4 @@ def fixing_effective_date(payloads: DataFrame, rate_sources: DataFrame) -> DataF
     return (xml.filter(F.col("kind") == "xml")
             .select("payload_id", "fetched_at", day.alias("effective_date"))
             .withColumn("date_text", F.date_format("effective_date", "dd/MM/yyyy"))
-            .dropDuplicates(["payload_id"]))
+            .distinct())

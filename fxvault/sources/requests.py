@@ -24,7 +24,7 @@ def rate_request_urls(rate_sources: DataFrame, currency_refs: DataFrame, first_p
         "source", "url_template")
     refs = (currency_refs.filter(F.col("currency_id").isNotNull())
             .select("source", "pair", "currency_id", "quoted_since")
-            .dropDuplicates(["source", "pair"]))
+            .distinct())
     start = F.greatest(F.lit(first_poll), F.col("quoted_since"))
     dated = refs.join(banks, "source").filter(start <= F.lit(last_poll)).select(
         "source", "pair", "currency_id", "url_template",
