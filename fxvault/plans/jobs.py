@@ -451,11 +451,18 @@ def stream_stage_payloads(spark: SparkSession, folder: str, payload_dir: str,
 
 def stream_vault_load(spark: SparkSession, folder: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load a copy of the stage into a copy of the vault as a stream; return the rows it added."""
+    """Load a copy of the stage into a copy of the vault as a stream; return the rows it added.
+
+    The mart view over that vault is published first; it reads the vault's
+    files, so it shows each finished micro-batch.
+    """
     from fxvault.streaming.vault_stream import vault_stream
 
     t = _tables(spark, folder)
     wh = _warehouse(spark, folder, "stream_vault_load", seed_vault=True, seed_stage=True)
+    M.publish_view(spark, MART_NAMESPACE, "vw_loaded_exchange_rate_value", M.mart_view_sql(
+        wh.path("vault_rate_values"), wh.path("vault_links"), wh.path("vault_pairs"),
+        wh.path("vault_rate_types")))
     _run_to_end(vault_stream(spark, wh, wh.root + "/_checkpoints/vault",
                              max_files_per_trigger=max_files_per_trigger))
     given = t.vault_rate_values.select(*V.SATELLITE_KEY)
