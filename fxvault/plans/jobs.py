@@ -61,13 +61,6 @@ def _least_source(rate_sources: DataFrame, kind: str) -> str:
     return row.s
 
 
-def _source_kind(rate_sources: DataFrame, source: str) -> str:
-    row = rate_sources.filter(F.col("source") == source).select("kind").first()
-    if row is None:
-        raise ValueError(f"unknown source {source}")
-    return row.kind
-
-
 def _readings(t: Tables) -> DataFrame:
     return X.payload_readings(t.payloads, t.rate_sources, t.currency_refs)
 

@@ -46,21 +46,6 @@ class LoadResult:
     work_dir: str = ""
 
 
-def _spec_rate_types(spec: StageSpec) -> list[str]:
-    return [rate_type for rate_type, _ in spec.rate_columns]
-
-
-def stage_sources(wh: Warehouse) -> DataFrame:
-    """Every exchange_name in either stage table, with the kind its table implies."""
-    parts = []
-    for spec in SPECS:
-        names = wh.read(spec.stage_table).select(F.col("exchange_name").alias("source")).distinct()
-        parts.append(names.select(
-            "source", F.lit(spec.kind).alias("kind"),
-            F.array(*[F.lit(t) for t in _spec_rate_types(spec)]).alias("rate_types")))
-    return parts[0].unionByName(parts[1]).filter(F.col("source").isNotNull())
-
-
 def _held_back(flagged: DataFrame, spec: StageSpec) -> DataFrame:
     return flagged.filter(F.size("reasons") > 0).select(
         F.lit(spec.stage_table).alias("table_name"), "rid", "timestamp", "exchange_name",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fxvault import session as fx_session
 from fxvault.operators import checks as C
 from fxvault.plans import loads
-from fxvault.schemas import STAGE_FIXINGS, STAGE_QUOTES
+from fxvault.schemas import STAGE_QUOTES
 from test_keys_and_example import (
     example_stage,
     loaded_example,
