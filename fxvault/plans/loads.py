@@ -28,6 +28,9 @@ from fxvault.plans.warehouse import Warehouse
 from fxvault.schemas import SPECS, StageSpec
 
 APPEND_STEPS = ("vault_pairs", "vault_rate_types", "vault_links", "vault_rate_values")
+# Most links a load passes to the satellite scan as a literal filter; a batch
+# touching more links uses the semi join alone.
+MAX_PRUNING_LINKS = 2000
 
 
 class BatchConflictError(RuntimeError):
@@ -123,6 +126,10 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
             f"{first.source} {first.pair} {first.rate_type} at {first.rate_timestamp} carries "
             f"{first.n_rates} different rates; nothing was written")
 
+    links = [r.link_hk for r in
+             candidates.select("link_hk").distinct().limit(MAX_PRUNING_LINKS + 1).collect()]
+    batch_links = links if len(links) <= MAX_PRUNING_LINKS else None
+
     if sources is not None:
         declared = V.declared_rate_types(sources)
     else:
@@ -138,7 +145,7 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
         elif step == "vault_links":
             delta = V.link_delta(candidates, current, load_ts)
         else:
-            delta = V.satellite_delta(candidates, current, load_ts)
+            delta = V.satellite_delta(candidates, current, load_ts, batch_links)
         metrics[step] = wh.append(step, delta, label=f"load_{step}")
         if stop_after == step:
             raise InterruptedLoad(f"stopped after appending {step}")

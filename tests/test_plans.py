@@ -41,3 +41,19 @@ def test_loads_and_checks_run_no_python(spark):
 
 def test_default_load_time_is_after_the_data():
     assert jobs.DEFAULT_LOAD_TS > datetime(2025, 12, 31, 23, 59, tzinfo=timezone.utc)
+
+
+def test_satellite_scan_is_limited_to_batch_links(spark):
+    from fxvault.operators import vault as V
+
+    fx_session.prepare(spark)
+    sat = Tables(spark, data_dir("sf0.001")).vault_rate_values
+    links = [r.link_hk for r in sat.select("link_hk").distinct().limit(3).collect()]
+    candidates = sat.filter(sat.link_hk.isin(links)).select(
+        "link_hk", "exchange_rate_hk", "rate_value", "rate_date", "rate_timestamp",
+        sat.record_source.alias("source"))
+    delta = V.satellite_delta(candidates, sat, datetime(2026, 1, 1, tzinfo=timezone.utc), links)
+    scans = [line for line in plan_of(delta).splitlines()
+             if "FileScan" in line and "PushedFilters" in line]
+    assert scans and all("In(link_hk" in line for line in scans)
+    assert delta.count() == 0
