@@ -3,12 +3,14 @@
 import re
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import as_multiset, data_dir
 from fxvault import session as fx_session
 from fxvault.operators import mart as M
-from fxvault.plans import jobs
+from fxvault.operators.extract import payload_readings
+from fxvault.plans import jobs, staging
 from fxvault.plans.warehouse import Warehouse
 from fxvault.sources.tables import Tables
 
@@ -72,3 +74,16 @@ def test_load_metrics_counts_what_was_written(spark):
     assert all(r.last_rate_timestamp is not None for r in rows)
     loaded = jobs.load_all_sources(spark, folder)
     assert loaded.count() == out.metrics["vault_rate_values"]
+
+
+def test_strict_staging_fails_before_any_write(spark):
+    fx_session.prepare(spark)
+    t = Tables(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, fx_session.new_run_dir(spark, "strict")).ensure()
+    readings = payload_readings(t.payloads, t.rate_sources, t.currency_refs)
+    assert readings.filter("outcome != 'ok'").count() > 0
+    with pytest.raises(staging.RejectedPayloads):
+        staging.stage_payloads(wh, readings, fx_session.new_run_dir(spark, "strict_work"),
+                               strict=True)
+    for name in ("stage_quotes", "stage_fixings", "payload_quarantine", "payload_log"):
+        assert wh.read(name).count() == 0
