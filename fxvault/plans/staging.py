@@ -48,9 +48,26 @@ def _with_rid(rows: DataFrame, kind: str, ids: str) -> DataFrame:
     return rows.withColumn("rid", rid)
 
 
-def _absent_rids(rows: DataFrame, stage: DataFrame) -> DataFrame:
-    hit = stage.select("rid").join(rows.select("rid"), "rid", "left_semi")
-    return rows.join(hit, "rid", "left_anti")
+def _time_range(rows: DataFrame, column: str):
+    bounds = rows.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    return bounds.lo, bounds.hi
+
+
+def _within(df: DataFrame, column: str, bounds) -> DataFrame:
+    """Existing rows in the batch's time range; a literal range that reaches the Parquet scan.
+
+    Exact for rows keyed by payload: copies of a payload share ``fetched_at``,
+    which is the staged ``timestamp``.
+    """
+    lo, hi = bounds
+    if lo is None:
+        return df.limit(0)
+    return df.filter(F.col(column).between(F.lit(lo), F.lit(hi)))
+
+
+def _absent(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    hit = existing.select(key).join(rows.select(key), key, "left_semi")
+    return rows.join(hit, key, "left_anti")
 
 
 def stage_payloads(wh: Warehouse, readings: DataFrame, work_dir: str,
@@ -60,7 +77,9 @@ def stage_payloads(wh: Warehouse, readings: DataFrame, work_dir: str,
     ``readings`` is the output of :func:`fxvault.operators.extract.payload_readings`;
     it is written once, narrow (no page bodies), and every append reads that copy.
     With ``strict`` the run fails before any write if any payload is rejected.
-    Derived ids make a repeated run over the same payloads add nothing.
+    Derived ids make a repeated run over the same payloads add nothing; the
+    check reads only existing rows in the batch's time range. Random ids are
+    new by construction and are appended as they are.
     """
     wh.ensure()
     spark = readings.sparkSession
@@ -81,19 +100,25 @@ def stage_payloads(wh: Warehouse, readings: DataFrame, work_dir: str,
     quotes = spark.read.schema(quotes.schema).parquet(quotes_path)
     fixings = spark.read.schema(fixings.schema).parquet(fixings_path)
 
+    bounds = _time_range(readings, "fetched_at")
+    if ids == DERIVED_IDS:
+        quotes_new = _absent(quotes, _within(wh.read("stage_quotes"), "timestamp", bounds), "rid")
+        fixings_new = _absent(fixings, _within(wh.read("stage_fixings"), "timestamp", bounds),
+                              "rid")
+    else:
+        quotes_new, fixings_new = quotes, fixings
     counts = {
-        "stage_quotes": wh.append("stage_quotes", _absent_rids(quotes, wh.read("stage_quotes"))),
-        "stage_fixings": wh.append("stage_fixings",
-                                   _absent_rids(fixings, wh.read("stage_fixings"))),
+        "stage_quotes": wh.append("stage_quotes", quotes_new),
+        "stage_fixings": wh.append("stage_fixings", fixings_new),
     }
     staged = quotes.select("payload_id", F.lit("quote").alias("kind"), "rid",
                            F.col("timestamp").alias("fetched_at")).unionByName(
         fixings.select("payload_id", F.lit("fixing").alias("kind"), "rid",
                        F.col("timestamp").alias("fetched_at")))
-    counts["payload_log"] = wh.append("payload_log", staged.join(
-        wh.read("payload_log").select("payload_id"), "payload_id", "left_anti"))
-    fresh_rejects = rejects.join(wh.read("payload_quarantine").select("payload_id"),
-                                 "payload_id", "left_anti")
+    counts["payload_log"] = wh.append("payload_log", _absent(
+        staged, _within(wh.read("payload_log"), "fetched_at", bounds), "payload_id"))
+    fresh_rejects = _absent(
+        rejects, _within(wh.read("payload_quarantine"), "fetched_at", bounds), "payload_id")
     counts["payload_quarantine"] = wh.append("payload_quarantine", fresh_rejects)
     return StageResult(quotes=quotes, fixings=fixings, rejects=rejects, counts=counts)
 
