@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxvault.llm.frames import covered, stored, with_text_key
 
@@ -67,7 +68,7 @@ def without_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataF
         F.coalesce(covered("spans"), F.lit(0)).cast("int").alias("n_removed"))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Texts without the lines in their sorted ranges."""
     cleaned = []

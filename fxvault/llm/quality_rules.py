@@ -81,7 +81,7 @@ def rules() -> dict[str, Column]:
         "length": _vote("n_words < 50"),
         "word_length": _vote("word_chars < 2.5 * n_words or word_chars > 12 * n_words"),
         "symbols": _vote("20 * n_symbols > n_words", "n_symbols = 0"),
-        "letters": _vote("n_letters < 0.92 * word_chars", "n_letters > 0.95 * word_chars"),
+        "letters": _vote("n_letters < 0.9 * word_chars", "n_letters > 0.95 * word_chars"),
         "capitals": _vote("n_capitals > 0.3 * word_chars", "n_capitals < 0.1 * word_chars"),
         "repeated_lines": _vote("n_dup_lines > 0.3 * n_lines"),
         "repeated_words": _vote("n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.1 * n_words"),
