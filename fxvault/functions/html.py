@@ -15,20 +15,27 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a tag holds up to its '>': attribute values may have '>' inside quotes. All
+# repeats are possessive, so a tag of any length is read in one pass without
+# recursion. A tag whose quotes never close ends at its first '>'.
+_INSIDE = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>"
+_REST_OF_TAG = rf"(?:{_INSIDE}|[^>]*+>)"
 # Comments, scripts and styles; one alternation, so whichever starts first wins.
 HIDDEN_REGIONS = (
     r"(?is)<!--.*?-->"
-    r"|<script\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?</script\s*>"
-    r"|<style\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?</style\s*>"
+    rf"|<script\b{_REST_OF_TAG}.*?</script\s*>"
+    rf"|<style\b{_REST_OF_TAG}.*?</style\s*>"
 )
-# An opening a tag: attribute values may hold '>' inside quotes.
-_OPEN_A = r"<a(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*)?>"
-ANCHOR = r"(?is)" + _OPEN_A + r".*?</a\s*>"
-OPEN_TAG = r"(?is)^" + _OPEN_A
-INNER = r"(?is)^" + _OPEN_A + r"(.*)</a\s*>$"
-HREF_PRESENT = r"(?is)\shref\s*="
-HREF_VALUE = r"(?is)\shref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
-TAG = r"<[^>]*>"
+# An a element ends with its end tag, or else before the next a element.
+_OPEN_A = rf"<a(?=[\s/>]){_REST_OF_TAG}"
+ANCHOR = rf"(?is){_OPEN_A}[^<]*+(?:<(?!/?a[\s/>])[^<]*+)*+(?:</a\s*+>)?"
+OPEN_TAG = rf"(?is)^{_OPEN_A}"
+END_TAG = r"(?is)</a\s*+>$"
+# Attributes are read one by one, so an 'href=' inside another value isn't taken for one.
+_VALUE = r"\s*+=\s*+(?:\"{0}[^\"]*+{1}\"|'{0}[^']*+{1}'|{0}[^\s\"'>]++{1})"
+HREF = (r"(?is)^<a(?:[\s/]++(?!href[\s=/>])[^\s=/>]++(?:" + _VALUE.format("", "") + r")?+)*+"
+        r"[\s/]++href(?:" + _VALUE.format("(", ")") + r")?+")
+TAG = rf"(?s)<(?=[a-zA-Z/!?]){_REST_OF_TAG}"
 # White space as Python's str.strip() sees it, no-break spaces included.
 EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
@@ -93,8 +100,9 @@ def _decode_named(text: Column) -> Column:
 def decode_entities(text: Column) -> Column:
     """Decode named (HTML5) and numeric character references, '&amp;' last."""
     decoded = _decode_named(text)
+    decoded = F.regexp_replace(decoded, r"&#0++(?=[0-9])", "&#")
     decoded = _decode_numeric(decoded, r"&#([0-9]{1,7});", 10)
-    decoded = F.regexp_replace(decoded, r"&#[xX]", "&#x")
+    decoded = F.regexp_replace(decoded, r"&#[xX]0*+(?=[0-9a-fA-F])", "&#x")
     decoded = _decode_numeric(decoded, r"&#x([0-9a-fA-F]{1,6});", 16)
     decoded = F.replace(decoded, F.lit(AMP_ENTITY[0]), F.lit(AMP_ENTITY[1]))
     return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
@@ -111,20 +119,15 @@ def visible_markup(body: Column) -> Column:
 
 def anchor_text(element: Column) -> Column:
     """Text of an anchor: each text piece decoded and stripped, then joined with nothing."""
-    inner = F.regexp_extract(element, INNER, 1)
+    inner = F.regexp_replace(F.regexp_replace(element, OPEN_TAG, ""), END_TAG, "")
     pieces = F.split(inner, TAG)
     return F.array_join(F.transform(pieces, lambda p: strip_space(decode_entities(p))), "")
 
 
 def anchor_href(element: Column) -> Column:
     """The decoded href of an anchor, null when the attribute is absent."""
-    open_tag = F.regexp_extract(element, OPEN_TAG, 0)
-    value = F.concat(
-        F.regexp_extract(open_tag, HREF_VALUE, 1),
-        F.regexp_extract(open_tag, HREF_VALUE, 2),
-        F.regexp_extract(open_tag, HREF_VALUE, 3),
-    )
-    return F.when(open_tag.rlike(HREF_PRESENT), decode_entities(value))
+    value = F.concat(*(F.regexp_extract(element, HREF, group) for group in (1, 2, 3)))
+    return F.when(element.rlike(HREF), decode_entities(value))
 
 
 def anchor_elements(body: Column) -> Column:

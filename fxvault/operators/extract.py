@@ -61,23 +61,6 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
-def parsing_partitions(payloads: DataFrame) -> int | None:
-    """How many tasks to spread page parsing over, or None to keep the input's own splits.
-
-    Large inputs already arrive in many splits and are left alone, so bodies
-    are shuffled only when the scan would give fewer tasks than there are
-    cores. Only the payload scan is inspected, which lists files and runs nothing.
-    """
-    parallelism = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < parallelism:
-        return parallelism
-    return None
-
-
-def spread_for_parsing(df: DataFrame, partitions: int | None) -> DataFrame:
-    return df.repartition(partitions) if partitions else df
-
-
 def _with_kind(payloads: DataFrame, rate_sources: DataFrame) -> DataFrame:
     return payloads.join(source_kinds(rate_sources), "source", "inner")
 
@@ -87,8 +70,8 @@ def _ok_body(kind: str) -> Column:
     return F.when(ok, F.col("body"))
 
 
-def _html_readings(pages: DataFrame, partitions: int | None) -> DataFrame:
-    html = spread_for_parsing(pages.filter(F.col("kind") == "html"), partitions)
+def _html_readings(pages: DataFrame) -> DataFrame:
+    html = pages.filter(F.col("kind") == "html")
     matched = computed_once(
         html, matched=matching_elements(anchor_elements(_ok_body("html")), F.col("href_part")))
     first_two = computed_once(
@@ -104,8 +87,8 @@ def _html_readings(pages: DataFrame, partitions: int | None) -> DataFrame:
         F.lit(None).cast("string").alias("value_text"))
 
 
-def _xml_readings(pages: DataFrame, partitions: int | None) -> DataFrame:
-    xml = spread_for_parsing(pages.filter(F.col("kind") == "xml"), partitions)
+def _xml_readings(pages: DataFrame) -> DataFrame:
+    xml = pages.filter(F.col("kind") == "xml")
     read = xml.select(*_PAYLOAD_COLUMNS, xml_reading(_ok_body("xml")).alias("xml"))
     return read.select(
         *_PAYLOAD_COLUMNS,
@@ -130,10 +113,9 @@ def payload_readings(payloads: DataFrame, rate_sources: DataFrame,
     read in separate branches of a union, so a job that needs one kind never
     parses the other.
     """
-    partitions = parsing_partitions(payloads)
     pages = _with_kind(payloads, rate_sources).join(pair_hrefs(currency_refs),
                                                    ["source", "pair"], "left")
-    texts = _html_readings(pages, partitions).unionByName(_xml_readings(pages, partitions))
+    texts = _html_readings(pages).unionByName(_xml_readings(pages))
     rates = texts.withColumns({
         "purchase_rate": comma_decimal(F.col("purchase_text")),
         "sale_rate": comma_decimal(F.col("sale_text")),
@@ -211,14 +193,12 @@ def fixing_rows(readings: DataFrame) -> DataFrame:
 
 def _html_anchor_rows(payloads: DataFrame, rate_sources: DataFrame,
                       currency_refs: DataFrame, matching_only: bool) -> DataFrame:
-    partitions = parsing_partitions(payloads)
     pages = (_with_kind(payloads, rate_sources)
              .filter((F.col("kind") == "html") & (F.col("status") == OK_STATUS))
              .join(pair_hrefs(currency_refs), ["source", "pair"], "left"))
     found = anchor_elements(F.col("body"))
     if matching_only:
         found = matching_elements(found, F.col("href_part"))
-    pages = spread_for_parsing(pages.select("payload_id", "href_part", "body"), partitions)
     exploded = pages.select("payload_id", "href_part", F.posexplode(found).alias("i", "a"))
     with_href = computed_once(exploded, href=anchor_href(F.col("a")))
     columns = {

@@ -60,16 +60,19 @@ def latest_rates(mart: DataFrame) -> DataFrame:
                           F.col("newest.rate_timestamp").alias("rate_timestamp"), "n_rows")
 
 
-def mart_view_sql(satellite_path: str, links_path: str, pairs_path: str,
-                  rate_types_path: str) -> str:
-    """The mart as SQL over the vault folders, so a view always reads the current files."""
+def mart_view_sql(satellite: list[str], links: list[str], pairs: list[str],
+                  rate_types: list[str]) -> str:
+    """The mart as SQL over the files and folders of the vault tables, so a view always reads the current rows."""
+    def rows(paths: list[str]) -> str:
+        return "(" + " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths) + ")"
+
     return f"""
 SELECT s.record_source AS source, p.currency_pair_id AS currency_pair,
        t.rate_type_id AS rate_type, s.rate_value AS rate, s.rate_date, s.rate_timestamp
-FROM parquet.`{satellite_path}` s
-LEFT JOIN parquet.`{links_path}` l ON l.link_hk = s.link_hk
-LEFT JOIN parquet.`{pairs_path}` p ON p.currency_pair_hk = l.currency_pair_hk
-LEFT JOIN parquet.`{rate_types_path}` t ON t.rate_type_hk = l.rate_type_hk
+FROM {rows(satellite)} s
+LEFT JOIN {rows(links)} l ON l.link_hk = s.link_hk
+LEFT JOIN {rows(pairs)} p ON p.currency_pair_hk = l.currency_pair_hk
+LEFT JOIN {rows(rate_types)} t ON t.rate_type_hk = l.rate_type_hk
 ORDER BY s.rate_date DESC NULLS FIRST, s.rate_timestamp DESC NULLS FIRST,
          source ASC NULLS LAST, currency_pair ASC NULLS LAST, rate_type ASC NULLS LAST
 """

@@ -92,17 +92,14 @@ def absent_from(candidates: DataFrame, target: DataFrame, keys: list[str]) -> Da
     return candidates.join(hit, keys, "left_anti")
 
 
-def satellite_delta(candidates: DataFrame, satellite: DataFrame, load_ts: datetime,
-                    batch_links: list[str] | None = None) -> DataFrame:
+def satellite_delta(candidates: DataFrame, satellite: DataFrame, load_ts: datetime) -> DataFrame:
     """Satellite rows for the batch keys not stored yet.
 
-    ``batch_links``, when given, lists every link of the batch; the satellite
-    scan is then limited to those links with a literal filter that reaches
-    Parquet, so row groups of other links are skipped (appended files are
-    sorted by link). The filter is exact: a match needs an equal link.
+    The satellite key contains the rate's time, so only rows in the batch's time
+    range can match; that range reaches the Parquet scan as two literals.
     """
-    if batch_links is not None:
-        satellite = satellite.filter(F.col("link_hk").isin(batch_links))
+    times = candidates.agg(F.min("rate_timestamp").alias("first"), F.max("rate_timestamp").alias("last")).first()
+    satellite = satellite.filter(F.col("rate_timestamp").between(F.lit(times["first"]), F.lit(times["last"])))
     fresh = absent_from(candidates, satellite, SATELLITE_KEY)
     return fresh.select("exchange_rate_hk", "link_hk", "rate_value", "rate_date",
                         "rate_timestamp", _lineage(load_ts),

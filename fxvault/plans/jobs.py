@@ -37,6 +37,7 @@ DEFAULT_FIRST_POLL = date(2025, 1, 1)
 DEFAULT_LAST_POLL = date(2025, 12, 31)
 MART_NAMESPACE = "fx_mart"
 MART_VIEW = "vw_exchange_rate_value"
+MART_TABLES = ("vault_rate_values", "vault_links", "vault_pairs", "vault_rate_types")
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -44,14 +45,11 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
-def _warehouse(spark: SparkSession, folder: str, label: str, seed_vault: bool = True,
-               seed_stage: bool = False) -> Warehouse:
-    """A new warehouse for one run; the input stage is read in place unless copied."""
-    root = session.new_run_dir(spark, label)
-    external = {} if seed_stage else {n: table_path(folder, n) for n in STAGE_TABLES}
-    wh = Warehouse(spark, root, external=external)
-    names = (VAULT_TABLES if seed_vault else ()) + (STAGE_TABLES if seed_stage else ())
-    return wh.seed(Tables(spark, folder), names)
+def _warehouse(spark: SparkSession, folder: str, label: str,
+               given: tuple[str, ...] = (*STAGE_TABLES, *VAULT_TABLES)) -> Warehouse:
+    """A warehouse over the given tables of a folder; what a run appends goes to a folder of its own."""
+    external = {name: table_path(folder, name) for name in given}
+    return Warehouse(spark, session.new_run_dir(spark, label), external=external).ensure()
 
 
 def _least_source(rate_sources: DataFrame, kind: str) -> str:
@@ -61,8 +59,9 @@ def _least_source(rate_sources: DataFrame, kind: str) -> str:
     return row.s
 
 
-def _readings(t: Tables) -> DataFrame:
-    return X.payload_readings(t.payloads, t.rate_sources, t.currency_refs)
+def _readings(t: Tables, kind: str | None = None) -> DataFrame:
+    sources = t.rate_sources if kind is None else t.rate_sources.filter(F.col("kind") == kind)
+    return X.payload_readings(t.payloads, sources, t.currency_refs)
 
 
 # ---- responses and extraction -------------------------------------------------------------
@@ -115,39 +114,40 @@ def rate_request_urls(spark: SparkSession, folder: str, first_poll: date = DEFAU
 
 # ---- staging --------------------------------------------------------------------------------
 
-def _stage_run(spark: SparkSession, folder: str, label: str, strict: bool = False):
+def _stage_run(spark: SparkSession, folder: str, label: str, kind: str, strict: bool = False):
+    """Stage the payloads of one kind of source; the others are neither read nor judged."""
     t = _tables(spark, folder)
-    wh = _warehouse(spark, folder, label, seed_vault=False, seed_stage=True)
-    result = ST.stage_payloads(wh, _readings(t), ST.new_work_dir(wh, label), strict=strict)
+    wh = _warehouse(spark, folder, label)
+    result = ST.stage_payloads(wh, _readings(t, kind), ST.new_work_dir(wh, label), strict=strict)
     return wh, result
 
 
 def stage_html_quotes(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    _, result = _stage_run(spark, folder, "stage_html_quotes", strict)
+    _, result = _stage_run(spark, folder, "stage_html_quotes", QUOTES.kind, strict)
     return result.quotes.select("payload_id", "rid", "timestamp", "exchange_name",
                                 "currency_code", "purchase_rate", "sale_rate")
 
 
 def stage_xml_fixings(spark: SparkSession, folder: str) -> DataFrame:
-    _, result = _stage_run(spark, folder, "stage_xml_fixings")
+    _, result = _stage_run(spark, folder, "stage_xml_fixings", FIXINGS.kind)
     return result.fixings.select("payload_id", "rid", "timestamp", "exchange_name",
                                  "currency_code", "rate_date", "rate")
 
 
 def stage_quotes_append(spark: SparkSession, folder: str) -> DataFrame:
-    wh, _ = _stage_run(spark, folder, "stage_quotes_append")
+    wh, _ = _stage_run(spark, folder, "stage_quotes_append", QUOTES.kind)
     return wh.read("stage_quotes")
 
 
 def stage_fixings_append(spark: SparkSession, folder: str) -> DataFrame:
-    wh, _ = _stage_run(spark, folder, "stage_fixings_append")
+    wh, _ = _stage_run(spark, folder, "stage_fixings_append", FIXINGS.kind)
     return wh.read("stage_fixings")
 
 
 def stage_row_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Append stage rows that arrive without id or time; both are stamped on the way in."""
     t = _tables(spark, folder)
-    wh = _warehouse(spark, folder, "stage_row_defaults", seed_vault=False, seed_stage=True)
+    wh = _warehouse(spark, folder, "stage_row_defaults")
     started = datetime.now(UTC)
     incoming = t.stage_quotes.drop("rid", "timestamp")
     stamped = incoming.select(ST.random_rid().alias("rid"),
@@ -214,7 +214,7 @@ def _next_batch(t: Tables) -> DataFrame:
     """Satellite key candidates of the next load of every configured source."""
     wh = Warehouse(t.spark, "", external={
         n: table_path(t.folder, n) for n in (*STAGE_TABLES, *VAULT_TABLES)})
-    obs, _ = L.batch_observations(wh, L.configured(t.rate_sources), quarantine=False)
+    obs, _ = L.batch_observations(wh, L.configured(t.rate_sources))
     return V.satellite_candidates(obs)
 
 
@@ -246,7 +246,7 @@ def batch_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_quote_source(spark: SparkSession, folder: str, source: str | None = None,
                       load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Load one quote source (by default the first by name) into a copy of the vault."""
+    """Load one quote source (by default the first by name) into the vault."""
     t = _tables(spark, folder)
     source = source or _least_source(t.rate_sources, QUOTES.kind)
     wh = _warehouse(spark, folder, "load_quote_source")
@@ -255,7 +255,7 @@ def load_quote_source(spark: SparkSession, folder: str, source: str | None = Non
 
 def load_fixing_source(spark: SparkSession, folder: str, source: str | None = None,
                        load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Load one bank source (by default the first by name) into a copy of the vault."""
+    """Load one bank source (by default the first by name) into the vault."""
     t = _tables(spark, folder)
     source = source or _least_source(t.rate_sources, FIXINGS.kind)
     wh = _warehouse(spark, folder, "load_fixing_source")
@@ -328,7 +328,7 @@ def vault_full_rebuild(spark: SparkSession, folder: str,
                        load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Build the whole vault from the complete stage into empty tables."""
     _tables(spark, folder)
-    wh = _warehouse(spark, folder, "vault_full_rebuild", seed_vault=False)
+    wh = _warehouse(spark, folder, "vault_full_rebuild", STAGE_TABLES)
     return L.load(wh, load_ts, sources=None).rows
 
 
@@ -336,7 +336,7 @@ def two_batch_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_
                    load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Load rows up to a cut-off at the cut-off, then the whole stage later, into one vault."""
     _tables(spark, folder)
-    wh = _warehouse(spark, folder, "two_batch_load", seed_vault=False)
+    wh = _warehouse(spark, folder, "two_batch_load", STAGE_TABLES)
     L.load(wh, cutoff, sources=None, until=cutoff)
     L.load(wh, load_ts, sources=None)
     return wh.read("vault_rate_values")
@@ -345,6 +345,8 @@ def two_batch_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_
 # ---- mart -----------------------------------------------------------------------------------
 
 def rate_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat rate history of the vault, also published as a catalog view."""
+    publish_mart_view(spark, folder)
     t = _tables(spark, folder)
     return M.rate_mart(t.vault_rate_values, t.vault_links, t.vault_pairs, t.vault_rate_types)
 
@@ -374,12 +376,10 @@ def stage_to_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_mart_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the mart as a catalog view over a vault and read it back through the view."""
+    """Publish the mart as a catalog view over the vault's own files and read it back through the view."""
     _tables(spark, folder)
-    wh = _warehouse(spark, folder, "publish_mart_view")
-    name = M.publish_view(spark, MART_NAMESPACE, MART_VIEW, M.mart_view_sql(
-        wh.path("vault_rate_values"), wh.path("vault_links"), wh.path("vault_pairs"),
-        wh.path("vault_rate_types")))
+    name = M.publish_view(spark, MART_NAMESPACE, MART_VIEW, M.mart_view_sql(*(
+        [table_path(folder, n)] for n in MART_TABLES)))
     return spark.table(name)
 
 
@@ -425,18 +425,19 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
-def stream_stage_payloads(spark: SparkSession, folder: str, payload_dir: str,
+def stream_stage_payloads(spark: SparkSession, folder: str, payload_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stage the payload files landing in ``payload_dir`` as a stream, then list what was staged.
 
-    ``folder`` supplies the source configuration (rate_sources, currency_refs).
+    ``folder`` supplies the source configuration (rate_sources, currency_refs),
+    and the payload table if no folder is given.
     """
     from fxvault.streaming.stage_stream import stage_stream
 
     t = _tables(spark, folder)
     root = session.new_run_dir(spark, "stream_stage_payloads")
     wh = Warehouse(spark, root + "/warehouse")
-    _run_to_end(stage_stream(spark, payload_dir, t.rate_sources, t.currency_refs, wh,
+    _run_to_end(stage_stream(spark, payload_dir or table_path(folder, "payloads"), t.rate_sources, t.currency_refs, wh,
                              root + "/checkpoints/stage",
                              max_files_per_trigger=max_files_per_trigger))
     return ST.staged_payloads(wh)
@@ -444,25 +445,23 @@ def stream_stage_payloads(spark: SparkSession, folder: str, payload_dir: str,
 
 def stream_vault_load(spark: SparkSession, folder: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load a copy of the stage into a copy of the vault as a stream; return the rows it added.
+    """Load the stage into the vault as a stream; return the rows it added.
 
     The mart view over that vault is published first; it reads the vault's
     files, so it shows each finished micro-batch.
     """
     from fxvault.streaming.vault_stream import vault_stream
 
-    t = _tables(spark, folder)
-    wh = _warehouse(spark, folder, "stream_vault_load", seed_vault=True, seed_stage=True)
-    M.publish_view(spark, MART_NAMESPACE, "vw_loaded_exchange_rate_value", M.mart_view_sql(
-        wh.path("vault_rate_values"), wh.path("vault_links"), wh.path("vault_pairs"),
-        wh.path("vault_rate_types")))
+    _tables(spark, folder)
+    wh = _warehouse(spark, folder, "stream_vault_load")
+    M.publish_view(spark, MART_NAMESPACE, "vw_loaded_exchange_rate_value",
+                   M.mart_view_sql(*(wh.paths(n) for n in MART_TABLES)))
     _run_to_end(vault_stream(spark, wh, wh.root + "/_checkpoints/vault",
                              max_files_per_trigger=max_files_per_trigger))
-    given = t.vault_rate_values.select(*V.SATELLITE_KEY)
-    return wh.read("vault_rate_values").join(given, V.SATELLITE_KEY, "left_anti")
+    return wh.appended("vault_rate_values")
 
 
-def stream_end_to_end(spark: SparkSession, folder: str, payload_dir: str,
+def stream_end_to_end(spark: SparkSession, folder: str, payload_dir: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Payload files stream into the stage, the stage streams into the vault, the mart follows."""
     from fxvault.streaming.stage_stream import stage_stream
@@ -472,9 +471,8 @@ def stream_end_to_end(spark: SparkSession, folder: str, payload_dir: str,
     root = session.new_run_dir(spark, "stream_end_to_end")
     wh = Warehouse(spark, root + "/warehouse").ensure()
     name = M.publish_view(spark, MART_NAMESPACE, "vw_stream_exchange_rate_value",
-                          M.mart_view_sql(wh.path("vault_rate_values"), wh.path("vault_links"),
-                                          wh.path("vault_pairs"), wh.path("vault_rate_types")))
-    _run_to_end(stage_stream(spark, payload_dir, t.rate_sources, t.currency_refs, wh,
+                          M.mart_view_sql(*(wh.paths(n) for n in MART_TABLES)))
+    _run_to_end(stage_stream(spark, payload_dir or table_path(folder, "payloads"), t.rate_sources, t.currency_refs, wh,
                              root + "/checkpoints/stage",
                              max_files_per_trigger=max_files_per_trigger))
     _run_to_end(vault_stream(spark, wh, root + "/checkpoints/vault",

@@ -28,9 +28,6 @@ from fxvault.plans.warehouse import Warehouse
 from fxvault.schemas import SPECS, StageSpec
 
 APPEND_STEPS = ("vault_pairs", "vault_rate_types", "vault_links", "vault_rate_values")
-# Most links a load passes to the satellite scan as a literal filter; a batch
-# touching more links uses the semi join alone.
-MAX_PRUNING_LINKS = 2000
 
 
 class BatchConflictError(RuntimeError):
@@ -72,10 +69,9 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
                        lookback: timedelta | None = timedelta(0),
                        until: datetime | None = None,
                        only_source: str | None = None,
-                       quarantine: bool = True,
                        stage_frames: dict[str, DataFrame] | None = None
-                       ) -> tuple[DataFrame, int]:
-    """Keyed observations of the next load, and the number of rows quarantined.
+                       ) -> tuple[DataFrame, DataFrame]:
+    """Keyed observations of the next load, and the rows it holds back. Writes nothing.
 
     Rows equal but for ``rid`` are not collapsed here; the key aggregate of
     :func:`fxvault.operators.vault.satellite_candidates` absorbs them.
@@ -100,8 +96,7 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
         held_back.append(_held_back(flagged, spec))
         good = flagged.filter(F.size("reasons") == 0).drop("reasons")
         parts.append(O.to_observations(good, spec))
-    quarantined = _quarantine(wh, held_back[0].unionByName(held_back[1])) if quarantine else 0
-    return O.with_keys(parts[0].unionByName(parts[1])), quarantined
+    return O.with_keys(parts[0].unionByName(parts[1])), held_back[0].unionByName(held_back[1])
 
 
 def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
@@ -112,12 +107,13 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
 
     ``sources`` holds ``source, kind, rate_types`` rows; None loads every
     exchange_name of the stage with the kind of its table. ``stop_after`` names
-    an append step after which the load raises :class:`InterruptedLoad`.
+    an append step after which the load raises :class:`InterruptedLoad`. The
+    result's ``rows`` are the satellite rows that this call added.
     """
     wh.ensure()
     work_dir = os.path.join(wh.root, "_loads", f"{load_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
-    obs, quarantined = batch_observations(wh, sources, lookback, until, only_source,
-                                          stage_frames=stage_frames)
+    obs, held_back = batch_observations(wh, sources, lookback, until, only_source,
+                                        stage_frames=stage_frames)
     candidates = _materialise(V.satellite_candidates(obs), os.path.join(work_dir, "candidates"))
     conflict = V.key_conflicts(candidates).limit(1).collect()
     if conflict:
@@ -126,16 +122,12 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
             f"{first.source} {first.pair} {first.rate_type} at {first.rate_timestamp} carries "
             f"{first.n_rates} different rates; nothing was written")
 
-    links = [r.link_hk for r in
-             candidates.select("link_hk").distinct().limit(MAX_PRUNING_LINKS + 1).collect()]
-    batch_links = links if len(links) <= MAX_PRUNING_LINKS else None
-
     if sources is not None:
         declared = V.declared_rate_types(sources)
     else:
         declared = candidates.select("source", "rate_type").distinct()
 
-    metrics = {"stage_quarantine": quarantined}
+    metrics = {"stage_quarantine": _quarantine(wh, held_back)}
     for step in APPEND_STEPS:
         current = wh.read(step)
         if step == "vault_pairs":
@@ -145,12 +137,12 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
         elif step == "vault_links":
             delta = V.link_delta(candidates, current, load_ts)
         else:
-            delta = V.satellite_delta(candidates, current, load_ts, batch_links)
+            # Written apart first: these are the rows of this load, whatever the table has.
+            rows = delta = _materialise(V.satellite_delta(candidates, current, load_ts),
+                                        os.path.join(work_dir, "rows"))
         metrics[step] = wh.append(step, delta, label=f"load_{step}")
         if stop_after == step:
             raise InterruptedLoad(f"stopped after appending {step}")
-    rows = wh.read("vault_rate_values").filter(
-        F.col("load_date") == F.lit(load_ts).cast("timestamp"))
     return LoadResult(load_ts=load_ts, rows=rows, metrics=metrics, work_dir=work_dir)
 
 

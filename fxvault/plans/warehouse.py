@@ -39,7 +39,12 @@ _APPEND_ORDER = {
 
 
 class Warehouse:
-    """The stage, vault and quarantine tables under one root folder."""
+    """The stage, vault and quarantine tables under one root folder.
+
+    Tables in ``external`` exist already at the given paths. They are read in
+    place and never written; appended rows go to the root folder, and reads
+    return both.
+    """
 
     def __init__(self, spark: SparkSession, root: str,
                  external: dict[str, str] | None = None):
@@ -48,14 +53,18 @@ class Warehouse:
         self.external = dict(external or {})
 
     def path(self, name: str) -> str:
-        if name in self.external:
-            return self.external[name]
+        """Folder of the rows that were appended here."""
         return os.path.join(self.root, name)
 
+    def paths(self, name: str) -> list[str]:
+        """Every folder or file that holds rows of a table."""
+        given = [self.external[name]] if name in self.external else []
+        return given + ([self.path(name)] if not given or self.root and self._exists(name) else [])
+
     def ensure(self, names=None) -> "Warehouse":
         """Create the tables that do not exist yet, empty, with their schemas."""
         for name in names or TABLES:
-            if name in self.external or self._exists(name):
+            if self._exists(name):
                 continue
             empty = self.spark.createDataFrame([], TABLES[name])
             empty.write.mode("append").parquet(self.path(name))
@@ -68,12 +77,14 @@ class Warehouse:
         return fs.exists(hadoop_path)
 
     def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(*self.paths(name))
+
+    def appended(self, name: str) -> DataFrame:
+        """The rows appended here, without those of a given table."""
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame, label: str | None = None) -> int:
         """Append rows in the table's column order; returns the count observed while writing."""
-        if name in self.external:
-            raise ValueError(f"{name} is read-only here")
         columns = [f.name for f in TABLES[name].fields]
         out = df.select([F.col(c).cast(TABLES[name][c].dataType) for c in columns])
         order = _APPEND_ORDER.get(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fxvault.schemas import TABLE_SCHEMAS
 
@@ -26,6 +27,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def stream_rows(spark: SparkSession, path: str, schema: StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files in a folder, or of one file; Spark streams folders only."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
+    return reader.parquet(path)
+
+
 class Tables:
     """Lazy accessor for the tables of one dataset folder; each table is read once."""
 

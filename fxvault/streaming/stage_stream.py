@@ -16,6 +16,7 @@ from fxvault.operators.extract import payload_readings
 from fxvault.plans import staging
 from fxvault.plans.warehouse import Warehouse
 from fxvault.schemas import PAYLOADS
+from fxvault.sources.tables import stream_rows
 
 
 def stage_stream(spark: SparkSession, payload_dir: str, rate_sources: DataFrame,
@@ -24,10 +25,7 @@ def stage_stream(spark: SparkSession, payload_dir: str, rate_sources: DataFrame,
                  max_files_per_trigger: int | None = None):
     """Start the staging stream; returns the running query."""
     wh.ensure()
-    reader = spark.readStream.schema(PAYLOADS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    payloads = reader.parquet(payload_dir)
+    payloads = stream_rows(spark, payload_dir, PAYLOADS, max_files_per_trigger)
 
     def stage_batch(batch: DataFrame, epoch_id: int) -> None:
         readings = payload_readings(batch, rate_sources, currency_refs)

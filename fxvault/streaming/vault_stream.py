@@ -9,6 +9,7 @@ the start time of the micro-batch.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fxvault.operators.observations import ALL_ROWS
 from fxvault.plans import loads
 from fxvault.plans.warehouse import Warehouse
 from fxvault.schemas import FIXINGS, QUOTES, STAGE_FIXINGS, STAGE_QUOTES, STAGE_RATE
+from fxvault.sources.tables import stream_rows
 
 _UNION_COLUMNS = ["stage_table", "rid", "timestamp", "exchange_name", "currency_code",
                   "purchase_rate", "sale_rate", "rate_date", "rate"]
@@ -52,10 +54,9 @@ def vault_stream(spark: SparkSession, wh: Warehouse, checkpoint: str,
     wh.ensure()
 
     def read(table, schema):
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return _as_union(reader.parquet(wh.path(table)), table)
+        parts = [_as_union(stream_rows(spark, path, schema, max_files_per_trigger), table)
+                 for path in wh.paths(table)]
+        return reduce(DataFrame.unionByName, parts)
 
     stage = read(QUOTES.stage_table, STAGE_QUOTES).unionByName(
         read(FIXINGS.stage_table, STAGE_FIXINGS))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from fxvault import session as fx_session
+from fxvault.functions import html as H
 from fxvault.functions.numbers import comma_decimal
 from fxvault.functions.xml import read_rate_document
 from fxvault.operators import extract as X
@@ -209,3 +210,19 @@ def test_outcomes_match_brute_force(spark, dataset):
             want[p.payload_id] = _brute_force_outcome(kinds[p.source], p.status, p.body,
                                                       refs.get((p.source, p.pair)))
     assert got == want
+
+
+# Made-up markup: forms that browsers accept, and some that are broken.
+@pytest.mark.parametrize("page, expected", [
+    ('<a title="see href=x" href="u">1</a>', [("u", "1")]),
+    ('<a href="u">1<a href="v">2</a>', [("u", "1"), ("v", "2")]),
+    ('<a name="top"/><a href="v">2</a>', [(None, ""), ("v", "2")]),
+    ('<a href="u"><b title="a>b">1</b></a>', [("u", "1")]),
+    ('<a href=u class=c>1 &lt; &#0000000050;</a>', [("u", "1 < 2")]),
+    ('<a ' + "x" * 60_000 + ' href="u">1</a>', [("u", "1")]),
+    ('<a href="u>1</a>' + "<p>word</p>" * 6000, None),
+])
+def test_unusual_anchors(spark, page, expected):
+    found = spark.createDataFrame([(page,)], "body string").select(H.anchors(F.col("body")).alias("a")).first().a
+    if expected is not None:
+        assert [(x.href, x.text) for x in found] == expected

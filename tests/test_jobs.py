@@ -57,9 +57,8 @@ def test_published_view_follows_the_vault(spark):
     wh = Warehouse(spark, fx_session.new_run_dir(spark, "view")).seed(
         Tables(spark, folder), ["vault_pairs", "vault_rate_types", "vault_links",
                                 "vault_rate_values"])
-    name = M.publish_view(spark, "fx_mart_test", "vw_rates", M.mart_view_sql(
-        wh.path("vault_rate_values"), wh.path("vault_links"), wh.path("vault_pairs"),
-        wh.path("vault_rate_types")))
+    name = M.publish_view(spark, "fx_mart_test", "vw_rates", M.mart_view_sql(*(
+        wh.paths(n) for n in jobs.MART_TABLES)))
     before = spark.table(name).count()
     wh.append("vault_rate_values", wh.read("vault_rate_values").limit(3).withColumn(
         "exchange_rate_hk", F.concat(F.lit("new-"), "exchange_rate_hk")))

@@ -25,7 +25,7 @@ def test_single_source_batch_pushes_source_filter(spark):
     t = Tables(spark, folder)
     wh = Warehouse(spark, "", external={n: table_path(folder, n) for n in (*STAGE_TABLES, *VAULT_TABLES)})
     obs, _ = loads.batch_observations(wh, loads.configured(t.rate_sources, "kassa-001.example"),
-                                      only_source="kassa-001.example", quarantine=False)
+                                      only_source="kassa-001.example")
     plan = plan_of(obs)
     assert "EqualTo(exchange_name,kassa-001.example)" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
@@ -43,17 +43,15 @@ def test_default_load_time_is_after_the_data():
     assert jobs.DEFAULT_LOAD_TS > datetime(2025, 12, 31, 23, 59, tzinfo=timezone.utc)
 
 
-def test_satellite_scan_is_limited_to_batch_links(spark):
+def test_satellite_scan_is_limited_to_the_batch_times(spark):
+    """The filter is two literals, however many links the batch has."""
     from fxvault.operators import vault as V
 
     fx_session.prepare(spark)
     sat = Tables(spark, data_dir("sf0.001")).vault_rate_values
-    links = [r.link_hk for r in sat.select("link_hk").distinct().limit(3).collect()]
-    candidates = sat.filter(sat.link_hk.isin(links)).select(
-        "link_hk", "exchange_rate_hk", "rate_value", "rate_date", "rate_timestamp",
-        sat.record_source.alias("source"))
-    delta = V.satellite_delta(candidates, sat, datetime(2026, 1, 1, tzinfo=timezone.utc), links)
-    scans = [line for line in plan_of(delta).splitlines()
-             if "FileScan" in line and "PushedFilters" in line]
-    assert scans and all("In(link_hk" in line for line in scans)
-    assert delta.count() == 0
+    for batch in (sat.limit(10), sat):
+        candidates = batch.select("link_hk", "exchange_rate_hk", "rate_value", "rate_date", "rate_timestamp",
+                                  sat.record_source.alias("source"))
+        delta = V.satellite_delta(candidates, sat, datetime(2026, 1, 1, tzinfo=timezone.utc))
+        assert "GreaterThanOrEqual(rate_timestamp" in plan_of(delta)
+        assert delta.count() == 0

@@ -231,3 +231,25 @@ def test_two_batches_equal_one(spark):
 
     assert rows(one) == rows(two)
     assert two.read("vault_rate_values").filter(F.col("load_date") == F.lit(cutoff)).count() == 3
+
+
+def test_conflict_writes_nothing_at_all(spark):
+    """A batch with a conflict and a broken row leaves the quarantine empty too."""
+    fx_session.prepare(spark)
+    wh = new_warehouse(spark, "conflict_and_bad")
+    ts = datetime(2025, 6, 2, 21, 0, tzinfo=UTC)
+    for rid, pair, buy in (("a", "USDRUB", "78.5"), ("b", "USDRUB", "78.6"), ("c", "USDRUB1", "1")):
+        wh.append("stage_quotes", quote(spark, rid, ts, "ligovka.ru", pair, buy, "79.1"))
+    with pytest.raises(loads.BatchConflictError):
+        loads.load(wh, T1, sources(spark).filter("source = 'ligovka.ru'"), only_source="ligovka.ru")
+    assert all(wh.read(n).count() == 0 for n in (*loads.APPEND_STEPS, "stage_quarantine"))
+
+
+def test_second_load_at_the_same_time_returns_no_rows(spark):
+    fx_session.prepare(spark)
+    wh = new_warehouse(spark, "same_time")
+    wh.append("stage_quotes", quote(spark, "a", datetime(2025, 6, 2, 21, 0, tzinfo=UTC), "ligovka.ru",
+                                    "USDRUB", "78.5", "79.1"))
+    chosen = sources(spark).filter("source = 'ligovka.ru'")
+    assert loads.load(wh, T1, chosen, lookback=None, only_source="ligovka.ru").rows.count() == 2
+    assert loads.load(wh, T1, chosen, lookback=None, only_source="ligovka.ru").rows.count() == 0
