@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxvault.llm import bpe, decontamination, lines, near_duplicates, quality
+from fxvault.llm.frames import prepare
 from fxvault.llm.jobs import KEPT_FROM_SCORE, tokenizer_definition
 from fxvault.session import new_run_dir
 from fxvault.sources.tables import read_table
@@ -17,13 +18,14 @@ from fxvault.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, doesn't reject."""
-    model = quality.fit(docs, read_table(spark, folder, "labels"))
+    model = quality.fit(docs, read_table(prepare(spark), folder, "labels"))
     return (quality.quality_scores(docs, model).where(F.col("score") >= KEPT_FROM_SCORE)
             .select(*docs.columns))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that an earlier one has; those that lose all their text go."""
+    prepare(spark)
     cleaned = lines.without_repeated_lines(docs)
     return (cleaned.where((F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
@@ -31,6 +33,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the least doc_id of every near-duplicate group."""
+    prepare(spark)
     groups = near_duplicates.near_duplicate_components(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi")
@@ -38,11 +41,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that aren't made up of benchmark passages to a twentieth or more."""
-    return decontamination.without_contaminated(docs, read_table(spark, folder, "benchmark"))
+    return decontamination.without_contaminated(docs, read_table(prepare(spark), folder, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, token ids and the text they decode to, with the ids' number and digests."""
+    """Number of tokens of every document, with digests of its ids and of their decoding."""
+    prepare(spark)
     encoded = bpe.encode_documents(docs, tokenizer_definition())
     return bpe.encoding_digests(encoded)
 

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxvault.session import new_run_dir
+from fxvault import session
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Session settings of the corpus jobs: those of the library, and small batches for long texts.
+
+    A batch passes to Python whole, so its size bounds a worker's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return session.prepare(spark)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -14,8 +23,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     The written table cuts the lineage, so a lost executor costs no more than
     rereading a file, and gives Spark the true size for its join choices.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    path = session.new_run_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fxvault.llm import (bpe, decontamination, language, lines, near_duplicates, quality, quality_rules, scoring,
                          sharding)
-from fxvault.llm.frames import fold
+from fxvault.llm.frames import fold, prepare
 from fxvault.sources.tables import read_table
 
 KEPT_FROM_SCORE = 0.3
@@ -21,15 +21,19 @@ def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.js
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(prepare(spark), folder, "documents")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, named by its least doc_id."""
-    found = near_duplicates.near_duplicate_components(read_table(spark, folder, "documents"))
+    found = near_duplicates.near_duplicate_components(_documents(spark, folder))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of the labelled ones."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = _documents(spark, folder).select("doc_id", "text", "lang")
     held_out = fold("doc_id", 5) == 0
     network = language.fit(docs.where(~held_out))
     return language.languages(docs.select("doc_id", "text"), network).select(
@@ -39,21 +43,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, learned from six sevenths of them."""
     held_out = fold("doc_id", 7) == 2
-    scored = scoring.score_documents(read_table(spark, folder, "documents"), ~held_out)
+    scored = scoring.score_documents(_documents(spark, folder), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
 
 
 def corpus_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
-    return lines.without_repeated_lines(read_table(spark, folder, "documents")).select(
+    return lines.without_repeated_lines(_documents(spark, folder)).select(
         "doc_id", "text", "n_lines", "n_removed")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     held_out = fold("doc_id", 5) == 0
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = _documents(spark, folder).select("doc_id", "text")
     model = quality.fit(docs, read_table(spark, folder, "labels").where(~held_out))
     return quality.quality_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
@@ -62,12 +66,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document; a shard holds up to 128 MB of text."""
-    return sharding.assign_shards(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return sharding.assign_shards(_documents(spark, folder).select("doc_id", "text")).drop("text")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many of its words stand in benchmark passages, and of which items."""
-    found = decontamination.benchmark_hits(read_table(spark, folder, "documents"),
+    found = decontamination.benchmark_hits(_documents(spark, folder),
                                            read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
@@ -77,11 +81,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and verdict of every document; some failures are final, the rest is put to the vote."""
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return quality_rules.judged(read_table(spark, folder, "documents")).select(
+    return quality_rules.judged(_documents(spark, folder)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of their decoding."""
-    return bpe.encoding_digests(bpe.encode_documents(read_table(spark, folder, "documents"), tokenizer_definition()))
+    return bpe.encoding_digests(bpe.encode_documents(_documents(spark, folder), tokenizer_definition()))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -176,14 +175,13 @@ def word_scores(words: DataFrame, tries: DataFrame, models: int, rows: int = TRI
     return scored.groupBy("word").agg(F.array(*(F.sum(F.get("scores", F.lit(m))) for m in range(models))).alias("scores"))
 
 
-@lru_cache(maxsize=1)
 def trie_predictors(broadcast, models: int) -> list[Predictor]:
     tries = from_driver(broadcast)
     return [Predictor(tries.filter(pc.equal(tries.column("model"), m))) for m in range(models)]
 
 
 def score_documents(docs: DataFrame, chosen: Column, groups: str = "lang", most_groups: int = GROUPS,
-                    frequent: int = FREQUENT_WORDS, trie_rows: int = TRIE_ROWS) -> DataFrame:
+                    frequent: int = FREQUENT_WORDS // 2, trie_rows: int = TRIE_ROWS) -> DataFrame:
     """Scores of every row of ``docs`` (doc_id, text, groups) under models of the rows where ``chosen`` is true.
 
     Returns doc_id, text_key, n_tokens, n_known, train_tokens, base_score (a
@@ -256,7 +254,6 @@ def score_documents(docs: DataFrame, chosen: Column, groups: str = "lang", most_
                                  mean.alias("score")), "copies")
 
 
-@lru_cache(maxsize=1)
 def word_values(broadcast, width: int) -> np.ndarray:
     """Values of each broadcast word; a last row of zeros stands for all other words."""
     found = from_driver(broadcast).column("values").combine_chunks()

@@ -8,28 +8,31 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A word table with a million rows takes some 200 MB in a Python worker.
+# Their table takes some 200 MB in a Python worker.
 FREQUENT_WORDS = 1 << 20
 COUNTED_AT_ONCE = 1 << 19
 
 
-def word_counts(docs: DataFrame, split: Callable, parts: int = 0, text_type: str = "binary") -> DataFrame:
+def word_counts(docs: DataFrame, split: Callable, parts: int = 0, text_type: str = "binary",
+                least: int = 1) -> DataFrame:
     """(word, n, counts): occurrences in all documents, and in each of ``parts`` parts of them.
 
     ``docs`` has the columns text and, with parts, part: a number from 0, or
     null for documents in none. ``split`` maps a text to its list of words.
     Words are counted per task first, in tables that are handed on whenever
-    they grow large.
+    they grow large. With ``least`` above 1, a word is left out where such a
+    table has it less often; that finds the common words at little cost.
     """
     def run(batches):
         def rows():
             for part, found in counts.items():
+                if least > 1:
+                    found = {word: n for word, n in found.items() if n >= least}
                 words = pa.array(list(found), pa.binary() if text_type == "binary" else pa.string())
                 yield pa.record_batch([words, pa.array([part] * len(found), pa.int32()),
                                        pa.array(list(found.values()), pa.int64())], names=["word", "part", "n"])
@@ -80,7 +83,6 @@ def from_driver(broadcast) -> pa.Table:
     return pa.ipc.open_stream(broadcast.value).read_all()
 
 
-@lru_cache(maxsize=1)
 def word_numbers(broadcast) -> dict:
-    """Place of each word in a broadcast table; a worker builds it once and keeps it for its next tasks."""
+    """Place of each word in a broadcast table. Tasks build it anew, so that no worker holds it between them."""
     return {w: i for i, w in enumerate(from_driver(broadcast).column("word").to_pylist())}
