@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,11 @@ from fxvault.llm.words import FREQUENT_WORDS, frequency_floor, from_driver, to_w
 
 # The characters with the Unicode property White_Space.
 SPACES = "\t-\r \x85\xa0  -     　"
-# A word takes one space before it. White space before that is a word of its own.
-WORD = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]")
+# Some characters that are all letters or digits, and the ASCII ones that are neither.
+LATIN, SIGNS = "0-9A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
+# A word takes one space before it, and leaves signs after it to the next word.
+# White space before that one space is a word of its own.
+WORD = re.compile(f" ?[{LATIN}]++(?=[{SPACES}{SIGNS}]|$)| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]")
 
 
 @cache
@@ -54,18 +57,20 @@ def special_tokens(definition: str) -> list[str]:
     return [t.content for t in _tokenizer(definition).get_added_tokens_decoder().values()]
 
 
-def encoded_words(docs: DataFrame, definition: str) -> DataFrame:
-    """(word, n, ids) for every distinct word; ids are little-endian unsigned 32-bit integers."""
-    def encode(batches):
-        tokenizer = _tokenizer(definition)
-        for batch in batches:
-            ids = [np.array(e.ids, "<u4").tobytes() for e in
-                   tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(ids, pa.binary())],
-                                  names=["word", "n", "ids"])
+def id_type(definition: str) -> str:
+    """Little-endian unsigned integers of the least size that holds all ids of a vocabulary."""
+    return "<u2" if _tokenizer(definition).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def encoded_words(words: DataFrame, definition: str) -> DataFrame:
+    """All columns of ``words`` plus ids, the word's ids in the form that ``id_type`` gives."""
+    @F.arrow_udf("binary")
+    def encode(words: pa.Array) -> pa.Array:
+        found, form = _tokenizer(definition), id_type(definition)
+        return pa.array([np.array(e.ids, form).tobytes() for e in found.encode_batch_fast(
+            words.to_pylist(), add_special_tokens=False)], pa.binary())
 
-    counts = word_counts(docs, word_splitter(special_tokens(definition)), text_type="string")
-    return counts.select("word", "n").mapInArrow(encode, "word string, n long, ids binary")
+    return words.withColumn("ids", encode("word"))
 
 
 def id_pieces(definition: str) -> list[bytes]:
@@ -80,54 +85,55 @@ def id_pieces(definition: str) -> list[bytes]:
     return [added.get(i) or bytes(byte_of[c] for c in name) for i, name in enumerate(names)]
 
 
-@lru_cache(maxsize=1)
-def known_ids(broadcast) -> list[bytes]:
-    return from_driver(broadcast).column("ids").to_pylist()
-
-
 def encode_documents(docs: DataFrame, definition: str, frequent: int = FREQUENT_WORDS) -> DataFrame:
     """(doc_id, ids, text) of every row of ``docs`` (doc_id, text): its ids and their decoding.
 
     ``definition`` is the JSON text of a byte-level BPE tokenizer. The corpus
-    is split into words and each distinct word is encoded once. Frequent words
-    get their ids in the task that reads the document. The other words of a
-    document go to the word table by a shuffle join, and their ids come back to
-    their positions. Until then a document travels as compressed word numbers.
-    ids are little-endian unsigned 32-bit integers; null text counts as empty.
+    is split into words, and each distinct word is encoded once. Frequent words
+    get their ids in the task that reads the document. All others are written
+    out with their document and place; their distinct words are encoded, and a
+    join brings the ids back to their places. Until then a document travels as
+    compressed word numbers. ids are little-endian unsigned 32-bit integers;
+    null text counts as empty.
     """
-    words = stored(encoded_words(docs, definition), "words")
-    known = words.where(F.col("n") >= frequency_floor(words, frequent))
-    numbered = to_workers(known.select("word", "ids"))
     split = word_splitter(special_tokens(definition))
+    common = stored(word_counts(docs, split, text_type="string", least=2), "words")
+    common = common.where(F.col("n") >= frequency_floor(common, frequent))
+    # The most frequent words come first, so that most numbers are small.
+    numbered = to_workers(encoded_words(common.orderBy(F.desc("n"), "word").select("word"), definition))
+    form = id_type(definition)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def split_documents(batches):
-        """Word numbers of each document, -1 where the word isn't frequent, and those words."""
-        number, pack = word_numbers(numbered), zstandard.ZstdCompressor(level=1)
+    def others(batches):
+        """Words without a number, each with its text and place."""
+        number = word_numbers(numbered)
+        for batch in batches:
+            rows = [(key, place.to_bytes(4, "little"), word) for text, key in zip(*(c.to_pylist() for c in batch.columns))
+                    for place, word in enumerate(split(text)) if word not in number]
+            yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(
+                (pa.int64(), pa.binary(), pa.string()))], names=["text_key", "place", "word"])
+
+    def number_words(batches):
+        """Each document's word numbers, -1 for words without one; split into bytes of equal weight they pack well."""
+        number, pack = word_numbers(numbered), zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            packed, places, others = [], [], []
+            packed = []
             for text in batch.column(1).to_pylist():
-                found = split(text)
-                row = np.array([number.get(w, -1) for w in found], "<i4")
-                gaps = np.flatnonzero(row < 0)
+                row = np.array([number.get(w, -1) for w in split(text)], "<i4")
                 packed.append(pack.compress(row.view(np.uint8).reshape(-1, 4).T.tobytes()))
-                places.append(gaps)
-                others.append([found[i] for i in gaps])
-            yield pa.record_batch(
-                [batch.column(0), batch.column(2), pa.array(packed, pa.binary()),
-                 pa.array(places, pa.list_(pa.int32())), pa.array(others, pa.list_(pa.string()))],
-                names=["doc_id", "text_key", "packed", "places", "words"])
-
-    rows = keyed(docs).select("doc_id", "text", "text_key").mapInArrow(
-        split_documents, f"doc_id {kind}, text_key long, packed binary, places array<int>, words array<string>")
-    found = (rows.select("text_key", F.explode(F.arrays_zip("places", "words")).alias("w"))
-             .select("text_key", F.col("w.places").alias("place"), F.col("w.words").alias("word"))
-             .join(words.select("word", "ids"), "word")
-             .groupBy("text_key").agg(F.collect_set(F.struct("place", "ids")).alias("found")))
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(packed, pa.binary())],
+                                  names=["doc_id", "text_key", "packed"])
+
+    texts = keyed(docs)
+    rare = stored(texts.select("text", "text_key").mapInArrow(others, "text_key long, place binary, word string"), "words")
+    found = (rare.join(encoded_words(rare.select("word").distinct(), definition), "word")
+             .groupBy("text_key").agg(F.collect_set(F.concat("place", "ids")).alias("found")))
+    rows = texts.select("doc_id", "text", "text_key").mapInArrow(
+        number_words, f"doc_id {kind}, text_key long, packed binary")
     pieces = docs.sparkSession.sparkContext.broadcast(id_pieces(definition))
 
     def assemble(batches):
-        ids_of, piece, unpack = known_ids(numbered), pieces.value, zstandard.ZstdDecompressor()
+        ids_of, piece, unpack = from_driver(numbered).column("ids").to_pylist(), pieces.value, zstandard.ZstdDecompressor()
         for batch in batches:
             ids, texts = [], []
             for packed, others in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
@@ -135,15 +141,14 @@ def encode_documents(docs: DataFrame, definition: str, frequent: int = FREQUENT_
                 row = np.ascontiguousarray(planes.T).view("<i4").ravel().tolist()
                 parts = [ids_of[i] if i >= 0 else None for i in row]
                 for other in others or ():
-                    parts[other["place"]] = other["ids"]
-                joined = b"".join(parts)
-                ids.append(joined)
-                texts.append(b"".join(map(piece.__getitem__, np.frombuffer(joined, "<u4").tolist()))
-                             .decode("utf-8", "replace"))
+                    parts[int.from_bytes(other[:4], "little")] = other[4:]
+                joined = np.frombuffer(b"".join(parts), form)
+                ids.append(joined.astype("<u4").tobytes())
+                texts.append(b"".join(map(piece.__getitem__, joined.tolist())).decode("utf-8", "replace"))
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), pa.array(texts, pa.string())],
                                   names=["doc_id", "ids", "text"])
 
-    return (rows.select("doc_id", "text_key", "packed").join(found, "text_key", "left")
+    return (rows.join(found, "text_key", "left")
             .select("doc_id", "packed", "found").mapInArrow(assemble, f"doc_id {kind}, ids binary, text string"))
 
 
