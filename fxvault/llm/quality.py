@@ -45,14 +45,18 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, rate: float =
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
-    rows = []
+    # All samples' features lie in two arrays, whose memory goes back to the system afterwards.
+    room = sum(min(3 * len(text), BUCKETS) for text in texts)
+    buckets, shares, ends = np.empty(room, np.int32), np.empty(room, np.float32), [0]
     for text in texts:
         ids, counts = np.unique(features(text), return_counts=True)
-        rows.append((ids, (counts / max(counts.sum(), 1)).astype(np.float32)))
-    steps, step = epochs * len(rows), 0
+        ends.append(ends[-1] + len(ids))
+        buckets[ends[-2]:ends[-1]] = ids
+        shares[ends[-2]:ends[-1]] = counts / max(counts.sum(), 1)
+    steps, step = epochs * len(texts), 0
     for _ in range(epochs):
-        for i in random.permutation(len(rows)):
-            ids, share = rows[i]
+        for i in random.permutation(len(texts)):
+            ids, share = buckets[ends[i]:ends[i + 1]], shares[ends[i]:ends[i + 1]]
             now = rate * (1 - step / steps)
             step += 1
             hidden = share @ vectors[ids]
