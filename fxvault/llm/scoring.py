@@ -89,7 +89,7 @@ class Predictor:
     """
 
     def __init__(self, trie: pa.Table):
-        context, symbol, n = (trie.column(c).to_numpy() for c in ("context", "symbol", "n"))
+        context, symbol, n = (trie.column(c).to_numpy().astype(np.int64) for c in ("context", "symbol", "n"))
         # Context and symbol as one sorted key; shorter contexts are smaller numbers.
         order = np.lexsort((symbol, context))
         self.context, self.symbol, self.n = context[order], symbol[order], n[order]
@@ -157,7 +157,8 @@ def word_scores(words: DataFrame, tries: DataFrame, models: int, rows: int = TRI
     """
     scored = None
     for group in _passes(tries, rows):
-        part = to_workers(tries.where((F.col("context") % 512).isin([0, *group])))
+        part = to_workers(tries.where((F.col("context") % 512).isin([0, *group])).select(
+            F.col("model").cast("short"), "context", F.col("symbol").cast("short"), "n"))
 
         def run(batches, part=part, group=tuple(group)):
             predictors = trie_predictors(part, models)

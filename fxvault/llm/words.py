@@ -74,8 +74,9 @@ def to_workers(frame: DataFrame):
     """Broadcast a frame of bounded size as Arrow bytes; ``from_driver`` reads it."""
     table = frame.toArrow()
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(table)
+    del table
     return frame.sparkSession.sparkContext.broadcast(sink.getvalue().to_pybytes())
 
 
