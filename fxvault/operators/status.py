@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fxvault.functions.keys import link_key, satellite_key
 from fxvault.functions.numbers import fits_vault_rate
 from fxvault.operators import observations as O
+from fxvault.operators.checks import MAX_LENGTH, NOT_NULL, PRECISION
 from fxvault.operators.vault import SATELLITE_KEY
-from fxvault.schemas import MAX_PAIR_CODE, MAX_SOURCE_NAME, SPECS, StageSpec
+from fxvault.schemas import FIXINGS, MAX_PAIR_CODE, MAX_SOURCE_NAME, QUOTES, SPECS, StageSpec
 
 
 def source_watermark(rate_sources: DataFrame, satellite: DataFrame) -> DataFrame:
@@ -151,3 +152,18 @@ def stage_integrity_report(stage_quotes: DataFrame, stage_fixings: DataFrame,
               for c in ("n_null", "n_long_code", "n_long_name", "n_out_of_range")],
             F.coalesce(F.col("n_late"), F.lit(0)).cast("bigint").alias("n_late")))
     return parts[0].unionByName(parts[1])
+
+
+def stage_quarantine_report(quarantine: DataFrame, stage_quotes: DataFrame, stage_fixings: DataFrame) -> DataFrame:
+    """Rows held back from the vault per stage table and broken rule, and their distinct polls."""
+    rule = {O.NULL_FIELD: NOT_NULL, O.LONG_CODE: MAX_LENGTH, O.LONG_NAME: MAX_LENGTH, O.OUT_OF_RANGE: PRECISION}
+    rules = F.array_distinct(F.transform("reasons", lambda r: F.create_map(
+        *(F.lit(text) for pair in rule.items() for text in pair))[r]))
+    parts = []
+    for spec, stage in ((QUOTES, stage_quotes), (FIXINGS, stage_fixings)):
+        held = quarantine.filter(F.col("table_name") == spec.stage_table).select("rid", F.explode(rules).alias("reason"))
+        poll = F.struct(*(c for c in O.stage_columns(spec) if c != "rid"))
+        parts.append(stage.join(held, "rid").groupBy(F.lit(spec.stage_table).alias("table_name"), "reason").agg(
+            F.count("*").alias("n_rows"), F.count_distinct(poll).alias("n_polls"),
+            F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")))
+    return parts[0].unionByName(parts[1])

@@ -20,11 +20,15 @@ from fxvault.operators import mart as M
 from fxvault.operators import observations as O
 from fxvault.operators import status as S
 from fxvault.operators import vault as V
+from fxvault.operators.compare_rates import cash_vs_reference as compare_cash_rates
+from fxvault.operators.reconcile import stage_against_vault
 from fxvault.plans import loads as L
 from fxvault.plans import staging as ST
+from fxvault.plans.repair import repair_vault as write_sound_vault
 from fxvault.plans.warehouse import STAGE_TABLES, VAULT_TABLES, Warehouse
 from fxvault.schemas import FIXINGS, QUOTES, SPECS
 from fxvault.sources.requests import rate_request_urls as build_request_urls
+from fxvault.sources.requests import scheduled_requests as build_scheduled_requests
 from fxvault.sources.tables import Tables, table_path
 
 UTC = timezone.utc
@@ -35,6 +39,9 @@ DEFAULT_CUTOFF = datetime(2025, 7, 1, tzinfo=UTC)
 # Poll dates of the request-URL job.
 DEFAULT_FIRST_POLL = date(2025, 1, 1)
 DEFAULT_LAST_POLL = date(2025, 12, 31)
+# Days of the request schedule.
+DEFAULT_FIRST_REQUEST = date(2025, 6, 1)
+DEFAULT_LAST_REQUEST = date(2025, 6, 30)
 MART_NAMESPACE = "fx_mart"
 MART_VIEW = "vw_exchange_rate_value"
 MART_TABLES = ("vault_rate_values", "vault_links", "vault_pairs", "vault_rate_types")
@@ -112,6 +119,13 @@ def rate_request_urls(spark: SparkSession, folder: str, first_poll: date = DEFAU
     return build_request_urls(t.rate_sources, t.currency_refs, first_poll, last_poll)
 
 
+def scheduled_requests(spark: SparkSession, folder: str, first: date = DEFAULT_FIRST_REQUEST,
+                       last: date = DEFAULT_LAST_REQUEST) -> DataFrame:
+    """Every request that the poll schedules call for, exchange pages and bank services alike."""
+    t = _tables(spark, folder)
+    return build_scheduled_requests(t.rate_sources, t.currency_refs, first, last)
+
+
 # ---- staging --------------------------------------------------------------------------------
 
 def _stage_run(spark: SparkSession, folder: str, label: str, kind: str, strict: bool = False):
@@ -160,6 +174,14 @@ def stage_row_defaults(spark: SparkSession, folder: str) -> DataFrame:
                           "purchase_rate", "sale_rate")
 
 
+def payload_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The payload behind every stage row that staging all payloads appends."""
+    t = _tables(spark, folder)
+    wh = _warehouse(spark, folder, "payload_lineage")
+    ST.stage_payloads(wh, _readings(t), ST.new_work_dir(wh, "payload_lineage"))
+    return ST.payload_lineage(wh.read("payload_log"), t.payloads)
+
+
 # ---- observations and keys ------------------------------------------------------------------
 
 def stage_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,6 +354,30 @@ def vault_full_rebuild(spark: SparkSession, folder: str,
     return L.load(wh, load_ts, sources=None).rows
 
 
+def stage_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage rows that a full rebuild holds back from the vault, counted by table and reason."""
+    t = _tables(spark, folder)
+    wh = _warehouse(spark, folder, "stage_quarantine_report", STAGE_TABLES)
+    L.load(wh, DEFAULT_LOAD_TS, sources=None)
+    return S.stage_quarantine_report(wh.read("stage_quarantine"), t.stage_quotes, t.stage_fixings)
+
+
+def refresh_warehouse(spark: SparkSession, folder: str, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """One collection cycle: stage the payloads, load every source, publish the mart and return it.
+
+    A source with conflicting rates loads nothing; the result names such
+    sources in its attribute ``failed``.
+    """
+    t = _tables(spark, folder)
+    wh = _warehouse(spark, folder, "refresh_warehouse")
+    ST.stage_payloads(wh, _readings(t), ST.new_work_dir(wh, "refresh_warehouse"))
+    result = L.load(wh, load_ts, L.configured(t.rate_sources), skip_conflicting=True)
+    mart = spark.table(M.publish_view(spark, MART_NAMESPACE, MART_VIEW, M.mart_view_sql(*(
+        wh.paths(n) for n in MART_TABLES))))
+    mart.failed = result.failed
+    return mart
+
+
 def two_batch_load(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF,
                    load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Load rows up to a cut-off at the cut-off, then the whole stage later, into one vault."""
@@ -383,6 +429,12 @@ def publish_mart_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
+def cash_vs_reference(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cash rates of each exchange beside the bank reference rates in force."""
+    t = _tables(spark, folder)
+    return compare_cash_rates(M.resolve_labels(t.vault_rate_values, t.vault_links, t.vault_pairs, t.vault_rate_types))
+
+
 # ---- integrity ------------------------------------------------------------------------------
 
 def _vault_inputs(t: Tables):
@@ -417,6 +469,20 @@ def satellite_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return C.satellite_key_collisions(_tables(spark, folder).vault_rate_values)
 
 
+def reconcile_stage_vault(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, whether the vault holds what was staged."""
+    t = _tables(spark, folder)
+    observations = O.to_observations(t.stage_quotes, QUOTES).unionByName(O.to_observations(t.stage_fixings, FIXINGS))
+    return stage_against_vault(observations, t.vault_rate_values)
+
+
+def repair_vault(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a sound copy of the vault; returns its satellite."""
+    _tables(spark, folder)
+    damaged = _warehouse(spark, folder, "damaged_vault", VAULT_TABLES)
+    return write_sound_vault(damaged, Warehouse(spark, session.new_run_dir(spark, "repaired_vault")))
+
+
 # ---- streams --------------------------------------------------------------------------------
 
 def _run_to_end(query) -> None:

@@ -44,6 +44,7 @@ class LoadResult:
     rows: DataFrame
     metrics: dict[str, int] = field(default_factory=dict)
     work_dir: str = ""
+    failed: DataFrame | None = None    # sources left out for conflicting rates
 
 
 def _held_back(flagged: DataFrame, spec: StageSpec) -> DataFrame:
@@ -102,19 +103,28 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
 def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
          lookback: timedelta | None = timedelta(0), until: datetime | None = None,
          only_source: str | None = None, stop_after: str | None = None,
-         stage_frames: dict[str, DataFrame] | None = None) -> LoadResult:
+         stage_frames: dict[str, DataFrame] | None = None, skip_conflicting: bool = False) -> LoadResult:
     """Load the chosen sources' new staged rows into the vault at ``load_ts``.
 
     ``sources`` holds ``source, kind, rate_types`` rows; None loads every
     exchange_name of the stage with the kind of its table. ``stop_after`` names
     an append step after which the load raises :class:`InterruptedLoad`. The
-    result's ``rows`` are the satellite rows that this call added.
+    result's ``rows`` are the satellite rows that this call added. A conflict
+    stops the load, or with ``skip_conflicting`` leaves out its source alone.
     """
     wh.ensure()
     work_dir = os.path.join(wh.root, "_loads", f"{load_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     obs, held_back = batch_observations(wh, sources, lookback, until, only_source,
                                         stage_frames=stage_frames)
     candidates = _materialise(V.satellite_candidates(obs), os.path.join(work_dir, "candidates"))
+    failed = None
+    if skip_conflicting:
+        failed = _materialise(V.key_conflicts(candidates).groupBy("source").agg(F.count("*").alias("n_conflicts")),
+                              os.path.join(work_dir, "failed"))
+        candidates = candidates.join(failed, "source", "left_anti")
+        held_back = held_back.join(failed.select(F.col("source").alias("exchange_name")), "exchange_name", "left_anti")
+        if sources is not None:
+            sources = sources.join(failed, "source", "left_anti")
     conflict = V.key_conflicts(candidates).limit(1).collect()
     if conflict:
         first = conflict[0]
@@ -143,7 +153,7 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
         metrics[step] = wh.append(step, delta, label=f"load_{step}")
         if stop_after == step:
             raise InterruptedLoad(f"stopped after appending {step}")
-    return LoadResult(load_ts=load_ts, rows=rows, metrics=metrics, work_dir=work_dir)
+    return LoadResult(load_ts=load_ts, rows=rows, metrics=metrics, work_dir=work_dir, failed=failed)
 
 
 def configured(rate_sources: DataFrame, source: str | None = None) -> DataFrame:

@@ -139,5 +139,13 @@ def staged_payloads(wh: Warehouse) -> DataFrame:
                                         "currency_code", "buy", "sell", "rate", "rate_date")
 
 
+def payload_lineage(log: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Every staged row of a payload log with the payload it was read from."""
+    requests = payloads.select("payload_id", "source", "pair", "url").dropDuplicates(["payload_id"])
+    table = F.when(F.col("kind") == "quote", "stage_quotes").otherwise("stage_fixings")
+    return log.join(requests, "payload_id").select(
+        table.alias("table_name"), "rid", "payload_id", "source", "pair", "url", "fetched_at")
+
+
 def new_work_dir(wh: Warehouse, label: str) -> str:
     return os.path.join(wh.root, "_staging", f"{label}-{uuid.uuid4().hex[:8]}")

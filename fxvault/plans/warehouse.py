@@ -26,6 +26,8 @@ TABLES: dict[str, StructType] = {
     "stage_quarantine": schemas.STAGE_QUARANTINE,
     "payload_quarantine": schemas.PAYLOAD_QUARANTINE,
     "payload_log": schemas.PAYLOAD_LOG,
+    "vault_links_quarantine": schemas.LINKS,
+    "vault_rate_values_quarantine": schemas.SATELLITE,
 }
 STAGE_TABLES = ("stage_quotes", "stage_fixings")
 VAULT_TABLES = ("vault_pairs", "vault_rate_types", "vault_links", "vault_rate_values")

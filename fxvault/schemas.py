@@ -41,6 +41,13 @@ PAYLOADS = _struct(
     ("body", StringType()),
 )
 
+# What fetching returns: payload rows, also for requests that got no answer.
+RESPONSES = _struct(
+    ("payload_id", LongType()), ("source", StringType()), ("pair", StringType()),
+    ("url", StringType()), ("fetched_at", TimestampType()), ("answered", BooleanType()),
+    ("status", IntegerType()), ("body", StringType()), ("error", StringType()),
+)
+
 STAGE_QUOTES = _struct(
     ("rid", StringType()), ("timestamp", TimestampType()), ("exchange_name", StringType()),
     ("currency_code", StringType()), ("purchase_rate", STAGE_RATE), ("sale_rate", STAGE_RATE),

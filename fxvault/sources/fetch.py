@@ -1,10 +1,10 @@
-"""Fetching request URLs into payload rows on the executors.
+"""Fetching requests into response rows on the executors.
 
-The transport is injected: a function ``url -> (status, body)``. Production
-code passes an HTTP client; tests pass a dictionary lookup, so nothing here
-needs a network. Requests are spread over ``partitions`` tasks and each task
-fetches its own Arrow batches; the responses are written once before use, so
-a retried stage never fetches twice.
+The transport is injected: a function from a request to ``(status, body)``.
+Production code passes an HTTP client; tests pass a lookup, so nothing here
+needs a network. Requests are spread over ``partitions`` tasks. The responses
+are written once and read back, so using them again sends nothing. Only a task
+that Spark has to repeat sends its requests again.
 """
 
 from __future__ import annotations
@@ -12,29 +12,31 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from typing import Any
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxvault.schemas import PAYLOADS
+from fxvault.schemas import RESPONSES
 
 # Executors get this module's code with each task, so they need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Transport = Callable[[str], tuple[int, str | None]]
+# Takes a named tuple with the columns of the request table.
+Transport = Callable[[Any], tuple[int, str | None]]
 
 
 def http_transport(timeout: float = 30.0) -> Transport:
     """A transport over the standard library's HTTP client; bodies decoded as the server says."""
 
-    def fetch(url: str) -> tuple[int, str | None]:
+    def fetch(request) -> tuple[int, str | None]:
         import urllib.error
         import urllib.request
 
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as response:
+            with urllib.request.urlopen(request.url, timeout=timeout) as response:
                 charset = response.headers.get_content_charset() or "utf-8"
                 return response.status, response.read().decode(charset, errors="replace")
         except urllib.error.HTTPError as err:
@@ -44,23 +46,29 @@ def http_transport(timeout: float = 30.0) -> Transport:
     return fetch
 
 
-def fetch_payloads(requests: DataFrame, transport: Transport, partitions: int) -> DataFrame:
-    """One payload row per request row (``payload_id, source, pair, url``)."""
+def fetch_payloads(requests: DataFrame, transport: Transport, partitions: int, path: str) -> DataFrame:
+    """One response row per request row (``payload_id, source, pair, url``), written to the new folder ``path``.
+
+    A request whose host gives no answer has ``answered`` false, null status and
+    body, and the failure in ``error``. Further columns of ``requests`` reach
+    the transport only.
+    """
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            statuses, bodies, times = [], [], []
-            for url in batch["url"]:
-                status, body = transport(url)
-                statuses.append(int(status))
-                bodies.append(body)
-                times.append(datetime.now(timezone.utc))
-            yield pd.DataFrame({
-                "payload_id": batch["payload_id"].astype("int64"),
-                "source": batch["source"], "pair": batch["pair"], "url": batch["url"],
-                "fetched_at": pd.to_datetime(times, utc=True),
-                "status": pd.Series(statuses, dtype="int32"), "body": bodies,
-            })
-
-    chosen = requests.select(F.col("payload_id").cast("bigint"), "source", "pair", "url")
-    return chosen.repartition(partitions).mapInPandas(fetch_batches, PAYLOADS)
+            rows = []
+            for request in batch.itertuples(index=False):
+                try:
+                    status, body = transport(request)
+                    answer = (True, int(status), body, None)
+                except Exception as failure:  # One dead host must not cost the other requests.
+                    answer = (False, None, None, f"{type(failure).__name__}: {failure}")
+                rows.append((request.payload_id, request.source, request.pair, request.url,
+                             datetime.now(timezone.utc), *answer))
+            found = pd.DataFrame(rows, columns=RESPONSES.names, dtype=object)
+            found["fetched_at"] = pd.to_datetime(found["fetched_at"], utc=True)
+            yield found.astype({"payload_id": "Int64", "answered": "bool", "status": "Int32"})
+
+    fetched = requests.withColumn("payload_id", F.col("payload_id").cast("bigint")).repartition(partitions)
+    fetched.mapInPandas(fetch_batches, RESPONSES).write.parquet(path)
+    return requests.sparkSession.read.schema(RESPONSES).parquet(path)

@@ -1,4 +1,4 @@
-"""Request URLs of bank sources: one per source, pair and poll date."""
+"""Requests to rate sources: bank URLs by poll date, and all requests that poll schedules call for."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxvault.functions.cron import fires_on, minutes_of_day
 from fxvault.functions.dates import request_date_text
 
 DATE_SLOT = "{date}"
 CURRENCY_SLOT = "{currency_id}"
+# A request id is a hash of source and pair, then the minute of the poll since 1970.
+SERIES_BITS, MINUTE_BITS = 37, 26
 
 
 def rate_request_urls(rate_sources: DataFrame, currency_refs: DataFrame, first_poll: date,
@@ -34,3 +37,32 @@ def rate_request_urls(rate_sources: DataFrame, currency_refs: DataFrame, first_p
         F.replace(F.col("url_template"), F.lit(DATE_SLOT), request_date_text(F.col("request_date"))),
         F.lit(CURRENCY_SLOT), F.col("currency_id"))
     return with_dates.select("source", "pair", "poll_date", "request_date", url.alias("url"))
+
+
+def scheduled_requests(rate_sources: DataFrame, currency_refs: DataFrame, first: date, last: date) -> DataFrame:
+    """Every request that the active sources' poll schedules call for from ``first`` to ``last``, in UTC.
+
+    A pair is polled from the day it was first quoted. Bank pairs without a
+    currency id are left out. ``payload_id`` combines a hash of source and pair
+    with the minute of the poll, so a request has the same id in every run; two
+    pairs with one hash would stop the job.
+    """
+    sources = rate_sources.filter("active").select("source", "kind", "url_template", "poll_cron")
+    polled = (currency_refs.select("source", "pair", "currency_id", "quoted_since").distinct()
+              .join(sources, "source")
+              .filter((F.col("kind") != "xml") | F.col("currency_id").isNotNull())
+              .withColumn("series", F.shiftrightunsigned(F.xxhash64("source", "pair"), 64 - SERIES_BITS)))
+    if polled.groupBy("series").agg(F.count_distinct("source", "pair").alias("n")).filter("n > 1").limit(1).count():
+        raise ValueError("two pairs share a request series; their requests can't be told apart")
+    # Many sources share one schedule, so each expression is read once.
+    days = F.filter(F.sequence(F.lit(first), F.lit(last)), lambda day: fires_on(F.col("poll_cron"), day))
+    polls = (sources.select("poll_cron").distinct()
+             .select("poll_cron", minutes_of_day(F.col("poll_cron")).alias("minutes"), F.explode(days).alias("day")))
+    timed = (polled.join(polls, "poll_cron").filter("day >= quoted_since")
+             .withColumn("minute", F.explode("minutes"))
+             .withColumn("minute", F.unix_date("day").cast("long") * 1440 + F.col("minute")))
+    url = F.replace(
+        F.replace(F.col("url_template"), F.lit(DATE_SLOT), request_date_text(F.date_add("day", 1))),
+        F.lit(CURRENCY_SLOT), F.coalesce("currency_id", F.lit(CURRENCY_SLOT)))
+    return timed.select((F.shiftleft("series", MINUTE_BITS) + F.col("minute")).alias("payload_id"), "source", "pair",
+                        F.timestamp_seconds(F.col("minute") * 60).alias("poll_time"), url.alias("url"))

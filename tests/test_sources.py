@@ -3,14 +3,18 @@
 import os
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from compare import data_dir
 from fxvault import session as fx_session
+from fxvault.functions.cron import fires_on, minutes_of_day
 from fxvault.plans.catalog import ensure_tables, scan_table
 from fxvault.plans.warehouse import Warehouse
 from fxvault.schemas import CURRENCY_REFS, RATE_SOURCES
 from fxvault.sources.fetch import fetch_payloads
 from fxvault.sources.jdbc import connection_from_env
-from fxvault.sources.requests import rate_request_urls
+from fxvault.sources.requests import rate_request_urls, scheduled_requests
 from fxvault.sources.tables import Tables
 
 
@@ -34,15 +38,55 @@ def test_request_urls_ask_for_the_next_day(spark):
     assert rows[1].url == "https://bank.example/x?from=01/01/2025&to=01/01/2025&code=R01235"
 
 
-def test_fetch_with_injected_transport(spark):
-    # Made-up responses standing in for a network.
+def test_a_dead_host_costs_only_its_own_request(spark):
+    # Made-up responses standing in for a network; c.example has none.
     pages = {"https://a.example/": (200, "<a>1</a>"), "https://b.example/": (404, None)}
     requests = spark.createDataFrame(
-        [(1, "a.example", "USDRUB", "https://a.example/"), (2, "b.example", "USDRUB", "https://b.example/")],
+        [(i, f"{c}.example", "USDRUB", f"https://{c}.example/") for i, c in enumerate("abc", 1)],
         "payload_id long, source string, pair string, url string")
-    got = {r.payload_id: (r.status, r.body) for r in
-           fetch_payloads(requests, lambda url: pages[url], 2).collect()}
-    assert got == {1: (200, "<a>1</a>"), 2: (404, None)}
+    folder = fx_session.new_run_dir(spark, "responses")
+    got = fetch_payloads(requests, lambda request: pages[request.url], 2, folder)
+    assert {r.payload_id: (r.answered, r.status, r.body, r.error is None) for r in got.collect()} == {
+        1: (True, 200, "<a>1</a>", True), 2: (True, 404, None, True), 3: (False, None, None, False)}
+    # Using the result again sends nothing.
+    assert got.collect() == got.collect()
+
+
+@pytest.mark.parametrize("cron, days, minutes", [
+    ("0 */3 * * *", 30, [0, 180, 360, 540, 720, 900, 1080, 1260]),
+    ("5,50 9-10 * * mon-fri", 21, [545, 590, 605, 650]),
+    ("0 16 2 * 7", 6, [960]),     # the 2nd of June 2025, and five Sundays
+    ("30 8 13 * 5", 4, [510]),    # the 13th is one of the four Fridays
+    ("30/15 0 * jul *", 0, [30, 45]),
+])
+def test_cron_schedules(spark, cron, days, minutes):
+    month = spark.createDataFrame([(cron, date(2025, 6, d)) for d in range(1, 31)], "cron string, day date")
+    assert month.filter(fires_on(F.col("cron"), F.col("day"))).count() == days
+    assert sorted(month.select(minutes_of_day(F.col("cron")).alias("m")).first().m) == minutes
+
+
+def test_scheduled_requests_keep_their_ids(spark):
+    fx_session.prepare(spark)
+    sources = spark.createDataFrame([
+        ("bank.example", "xml", ["reference"], "next_day", "u?d={date}&c={currency_id}", "0 16 * * *", True),
+        ("cash.example", "html", ["buy", "sell"], "poll_date", "https://cash.example/", "0 */12 * * *", True),
+        ("off.example", "html", ["buy", "sell"], "poll_date", "https://off.example/", "0 * * * *", False)],
+        RATE_SOURCES)
+    refs = spark.createDataFrame([
+        ("bank.example", "USDRUB", "R1", None, 1, date(2024, 1, 1)),
+        ("bank.example", "EURRUB", None, None, 1, date(2024, 1, 1)),
+        ("cash.example", "USDRUB", None, "lot", 1, date(2025, 6, 2)),
+        ("off.example", "USDRUB", None, "lot", 1, date(2024, 1, 1))], CURRENCY_REFS)
+    rows = scheduled_requests(sources, refs, date(2025, 6, 1), date(2025, 6, 2)).orderBy("source", "poll_time").collect()
+    assert [(r.source, r.pair, f"{r.poll_time:%d %H:%M}", r.url) for r in rows] == [
+        ("bank.example", "USDRUB", "01 16:00", "u?d=02/06/2025&c=R1"),
+        ("bank.example", "USDRUB", "02 16:00", "u?d=03/06/2025&c=R1"),
+        ("cash.example", "USDRUB", "02 00:00", "https://cash.example/"),
+        ("cash.example", "USDRUB", "02 12:00", "https://cash.example/")]
+    later = scheduled_requests(sources, refs, date(2025, 6, 2), date(2025, 6, 9)).select("payload_id", "source", "poll_time")
+    ids = {(r.source, r.poll_time): r.payload_id for r in later.collect()}
+    assert all(ids[r.source, r.poll_time] == r.payload_id for r in rows[1:])
+    assert len(set(ids.values())) == len(ids)
 
 
 def test_jdbc_settings_come_from_the_environment():
