@@ -154,11 +154,14 @@ def word_scores(words: DataFrame, tries: DataFrame, models: int, rows: int = TRI
     The tries are handed to the tasks in parts. All contexts that one prediction
     can need end with the same byte, so each prediction is made in one part;
     every part also has the empty context. A word's score is the sum over parts.
+    Each part's scores are written before the next part is handed out, so only
+    one part is in memory at a time.
     """
     scored = None
     for group in _passes(tries, rows):
         part = to_workers(tries.where((F.col("context") % 512).isin([0, *group])).select(
-            F.col("model").cast("short"), "context", F.col("symbol").cast("short"), "n"))
+            F.col("model").cast("short"), "context", F.col("symbol").cast("short"), "n")
+            .sortWithinPartitions("model", "context", "symbol"))
 
         def run(batches, part=part, group=tuple(group)):
             predictors = trie_predictors(part, models)
@@ -171,7 +174,8 @@ def word_scores(words: DataFrame, tries: DataFrame, models: int, rows: int = TRI
                 yield pa.record_batch([batch.column(0), pa.array(np.column_stack(scores).tolist())],
                                       names=["word", "scores"])
 
-        one = words.select("word").mapInArrow(run, "word binary, scores array<double>")
+        one = stored(words.select("word").mapInArrow(run, "word binary, scores array<double>"), "scores")
+        part.destroy()
         scored = one if scored is None else scored.union(one)
     return scored.groupBy("word").agg(F.array(*(F.sum(F.get("scores", F.lit(m))) for m in range(models))).alias("scores"))
 

@@ -71,17 +71,25 @@ def frequency_floor(words: DataFrame, limit: int = FREQUENT_WORDS) -> int:
 
 
 def to_workers(frame: DataFrame):
-    """Broadcast a frame of bounded size as Arrow bytes; ``from_driver`` reads it."""
-    table = frame.toArrow()
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(table)
-    del table
-    return frame.sparkSession.sparkContext.broadcast(sink.getvalue().to_pybytes())
+    """Broadcast a frame of bounded size; ``from_driver`` reads it, rows in the frame's order.
+
+    The tasks compress their own rows, so the caller never holds them unpacked.
+    """
+    def pack(batches):
+        table = pa.Table.from_batches(batches, schema).combine_chunks()
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(table)
+        yield pa.record_batch([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["packed"])
+
+    schema = frame.limit(0).toArrow().schema
+    packed = [bytes(row["packed"]) for row in frame.mapInArrow(pack, "packed binary").collect()]
+    return frame.sparkSession.sparkContext.broadcast((schema, packed))
 
 
 def from_driver(broadcast) -> pa.Table:
-    return pa.ipc.open_stream(broadcast.value).read_all()
+    schema, packed = broadcast.value
+    return pa.concat_tables([schema.empty_table(), *(pa.ipc.open_stream(part).read_all() for part in packed)])
 
 
 def word_numbers(broadcast) -> dict:
