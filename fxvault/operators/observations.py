@@ -106,6 +106,28 @@ def source_watermarks(satellite: DataFrame) -> DataFrame:
     return satellite.groupBy("record_source").agg(F.max("load_date").alias("watermark"))
 
 
+def known_watermarks(satellite: DataFrame) -> DataFrame:
+    """``source_watermarks`` as a local table: computed once, and small enough to broadcast."""
+    return satellite.sparkSession.createDataFrame(source_watermarks(satellite).toArrow())
+
+
+def may_be_new(sources: DataFrame, watermarks: DataFrame, lookback: timedelta) -> Column:
+    """Condition that every new stage row of the sources meets, in literals that reach the scan.
+
+    Sources loaded before have new rows only after the least of their
+    watermarks (minus ``lookback``); the others are taken whole.
+    """
+    marks = (sources.select("source").distinct()
+             .join(watermarks, F.col("source") == F.col("record_source"), "left")
+             .select("source", F.unix_micros("watermark").alias("micros")).collect())
+    loaded = [m.micros for m in marks if m.micros is not None]
+    condition = F.col("exchange_name").isin(sorted(m.source for m in marks if m.micros is None))
+    if loaded:
+        least = min(loaded) - lookback // timedelta(microseconds=1)
+        condition = condition | (F.col("timestamp") > F.timestamp_micros(F.lit(least)))
+    return condition
+
+
 def watermark_or_start(watermark: Column) -> Column:
     return F.coalesce(watermark, F.lit(START_WATERMARK).cast("timestamp"))
 
@@ -116,8 +138,7 @@ def select_new_rows(stage: DataFrame, watermarks: DataFrame,
     """Stage rows after their source's watermark (minus ``lookback``).
 
     ``lookback=None`` takes every row. ``until`` caps the batch at a cut-off,
-    inclusive. The watermark table has one row per loaded source; adaptive
-    execution broadcasts it once its real size is known.
+    inclusive. The watermark table has one row per loaded source.
     """
     rows = stage
     if until is not None:

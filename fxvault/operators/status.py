@@ -49,7 +49,7 @@ def late_stage_rows(stage_quotes: DataFrame, stage_fixings: DataFrame,
     A group counts once however many rids it has; it is late when any of its
     rate types has no satellite row.
     """
-    marks = O.source_watermarks(satellite)
+    marks = O.known_watermarks(satellite)
     parts = []
     for spec, stage in zip(SPECS, (stage_quotes, stage_fixings)):
         group_cols = [c for c in O.stage_columns(spec) if c != "rid"]
@@ -72,7 +72,7 @@ def _late_row_count(stage: DataFrame, spec: StageSpec, marks: DataFrame,
 def pending_stage_rows(rate_sources: DataFrame, stage_quotes: DataFrame,
                        stage_fixings: DataFrame, satellite: DataFrame) -> DataFrame:
     """Per configured source: staged groups after its watermark, and their time range."""
-    marks = O.source_watermarks(satellite)
+    marks = O.known_watermarks(satellite)
     parts = []
     for spec, stage in zip(SPECS, (stage_quotes, stage_fixings)):
         chosen = rate_sources.filter(F.col("kind") == spec.kind).select(
@@ -118,7 +118,7 @@ def source_load_status(rate_sources: DataFrame, stage_quotes: DataFrame,
 def stage_integrity_report(stage_quotes: DataFrame, stage_fixings: DataFrame,
                            satellite: DataFrame) -> DataFrame:
     """Per stage table: repeats, nulls, bad lengths, out-of-range rates and late rows."""
-    marks = O.source_watermarks(satellite)
+    marks = O.known_watermarks(satellite)
     parts = []
     for spec, stage in zip(SPECS, (stage_quotes, stage_fixings)):
         any_null = F.lit(False)

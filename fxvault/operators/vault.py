@@ -1,4 +1,4 @@
-"""Hub, link and satellite deltas of a batch of keyed observations.
+"""Hub, link and satellite deltas of a batch of observations.
 
 Each key is a function of the observation itself, so no delta needs a lookup
 of another: pairs, rate types and links are computed straight from the batch
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from fxvault.functions.keys import rate_type_key
 from fxvault.functions.numbers import vault_rate
+from fxvault.operators.observations import with_keys
 
 SATELLITE_KEY = ["link_hk", "exchange_rate_hk"]
+OBSERVED = ["source", "pair", "rate_type", "rate_timestamp"]
 
 
 def _lineage(load_ts: datetime):
@@ -54,31 +56,33 @@ def link_delta(obs: DataFrame, links: DataFrame, load_ts: datetime) -> DataFrame
 
 
 def satellite_candidates(obs: DataFrame) -> DataFrame:
-    """One row per satellite key of the batch, with its count of distinct rounded rates.
+    """One row per satellite key of the batch, with its keys, least rate and greatest rate.
 
-    ``n_rates`` above one means one link and key carry two rates, which must
-    stop the load. Stage rows equal but for ``rid`` give equal observations,
-    which this one aggregate absorbs, so the batch is shuffled once. The pair
-    and rate-type columns ride along, so hubs and links derive from the result.
+    Two different rates for one key must stop the load. Source, pair, rate type
+    and time determine the satellite key and are determined by it, so the batch
+    is grouped by them and hashed afterwards: one shuffle, without sorts or hash
+    texts. Stage rows equal but for ``rid`` fall together here. Hubs and links
+    derive from the result.
     """
-    rounded = obs.withColumn("rate_value", vault_rate(F.col("rate")))
-    return rounded.groupBy(*SATELLITE_KEY).agg(
-        F.min("currency_pair_hk").alias("currency_pair_hk"),
-        F.min("rate_type_hk").alias("rate_type_hk"),
-        F.count_distinct("rate_value").alias("n_rates"),
-        F.min("rate_value").alias("rate_value"),
-        F.min("rate_date").alias("rate_date"),
-        F.min("rate_timestamp").alias("rate_timestamp"),
-        F.min("source").alias("source"),
-        F.min("pair").alias("pair"),
-        F.min("rate_type").alias("rate_type"),
-    )
-
-
-def key_conflicts(candidates: DataFrame) -> DataFrame:
-    return candidates.filter(F.col("n_rates") > 1).select(
-        "link_hk", "exchange_rate_hk", "source", "pair", "rate_type", "rate_timestamp",
-        F.col("n_rates").cast("bigint").alias("n_rates"))
+    return with_keys(_rounded(obs).groupBy(*OBSERVED).agg(
+        F.min("rate_value").alias("rate_value"), F.max("rate_value").alias("greatest_rate"),
+        F.min("rate_date").alias("rate_date")))
+
+
+def conflicting(candidates: DataFrame) -> DataFrame:
+    """Candidates whose key has more than one rate."""
+    return candidates.filter(F.col("rate_value") < F.col("greatest_rate"))
+
+
+def key_conflicts(obs: DataFrame) -> DataFrame:
+    """The satellite keys with more than one rounded rate, and how many each has."""
+    counted = _rounded(obs).groupBy(*OBSERVED).agg(F.count_distinct("rate_value").alias("n_rates"))
+    return with_keys(counted.filter(F.col("n_rates") > 1)).select(
+        "link_hk", "exchange_rate_hk", *OBSERVED, "n_rates")
+
+
+def _rounded(obs: DataFrame) -> DataFrame:
+    return obs.withColumn("rate_value", vault_rate(F.col("rate")))
 
 
 def absent_from(candidates: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:

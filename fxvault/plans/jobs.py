@@ -233,11 +233,11 @@ def repeated_fixing_dates(spark: SparkSession, folder: str) -> DataFrame:
 # ---- deltas of the next load ----------------------------------------------------------------
 
 def _next_batch(t: Tables) -> DataFrame:
-    """Satellite key candidates of the next load of every configured source."""
+    """Keyed observations of the next load of every configured source."""
     wh = Warehouse(t.spark, "", external={
         n: table_path(t.folder, n) for n in (*STAGE_TABLES, *VAULT_TABLES)})
     obs, _ = L.batch_observations(wh, L.configured(t.rate_sources))
-    return V.satellite_candidates(obs)
+    return O.with_keys(obs)
 
 
 def hub_pair_delta(spark: SparkSession, folder: str,
@@ -410,10 +410,9 @@ def stage_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     for spec, stage in zip(SPECS, (t.stage_quotes, t.stage_fixings)):
         good = stage.filter(F.size(O.rule_breaks(spec)) == 0)
         parts.append(O.to_observations(good, spec))
-    obs = O.with_keys(parts[0].unionByName(parts[1]))
-    candidates = V.satellite_candidates(obs)
+    candidates = V.satellite_candidates(parts[0].unionByName(parts[1]))
     checked = candidates.withColumn("rate_value", F.when(
-        F.col("n_rates") > 1,
+        F.col("rate_value") < F.col("greatest_rate"),
         F.raise_error(F.concat(F.lit("two rates for one key: "), F.col("exchange_rate_hk")))
     ).otherwise(F.col("rate_value")))
     return M.newest_first(checked.select(

@@ -72,13 +72,13 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
                        only_source: str | None = None,
                        stage_frames: dict[str, DataFrame] | None = None
                        ) -> tuple[DataFrame, DataFrame]:
-    """Keyed observations of the next load, and the rows it holds back. Writes nothing.
+    """Observations of the next load, and the rows it holds back. Writes nothing.
 
     Rows equal but for ``rid`` are not collapsed here; the key aggregate of
     :func:`fxvault.operators.vault.satellite_candidates` absorbs them.
     ``stage_frames`` replaces the stage tables by given rows (a micro-batch).
     """
-    marks = O.source_watermarks(wh.read("vault_rate_values"))
+    marks = O.known_watermarks(wh.read("vault_rate_values"))
     parts = []
     held_back = []
     for spec in SPECS:
@@ -91,13 +91,15 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
         if sources is not None:
             chosen = sources.filter(F.col("kind") == spec.kind).select(
                 F.col("source").alias("exchange_name"))
+            if lookback is not O.ALL_ROWS:
+                stage = stage.filter(O.may_be_new(sources.filter(F.col("kind") == spec.kind), marks, lookback))
             stage = stage.join(chosen, "exchange_name", "left_semi")
         new = O.select_new_rows(stage, marks, lookback, until)
         flagged = new.withColumn("reasons", O.rule_breaks(spec))
         held_back.append(_held_back(flagged, spec))
         good = flagged.filter(F.size("reasons") == 0).drop("reasons")
         parts.append(O.to_observations(good, spec))
-    return O.with_keys(parts[0].unionByName(parts[1])), held_back[0].unionByName(held_back[1])
+    return parts[0].unionByName(parts[1]), held_back[0].unionByName(held_back[1])
 
 
 def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
@@ -119,18 +121,18 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
     candidates = _materialise(V.satellite_candidates(obs), os.path.join(work_dir, "candidates"))
     failed = None
     if skip_conflicting:
-        failed = _materialise(V.key_conflicts(candidates).groupBy("source").agg(F.count("*").alias("n_conflicts")),
+        failed = _materialise(V.conflicting(candidates).groupBy("source").agg(F.count("*").alias("n_conflicts")),
                               os.path.join(work_dir, "failed"))
         candidates = candidates.join(failed, "source", "left_anti")
         held_back = held_back.join(failed.select(F.col("source").alias("exchange_name")), "exchange_name", "left_anti")
         if sources is not None:
             sources = sources.join(failed, "source", "left_anti")
-    conflict = V.key_conflicts(candidates).limit(1).collect()
+    conflict = V.conflicting(candidates).limit(1).collect()
     if conflict:
         first = conflict[0]
         raise BatchConflictError(
             f"{first.source} {first.pair} {first.rate_type} at {first.rate_timestamp} carries "
-            f"{first.n_rates} different rates; nothing was written")
+            f"different rates, from {first.rate_value} to {first.greatest_rate}; nothing was written")
 
     if sources is not None:
         declared = V.declared_rate_types(sources)

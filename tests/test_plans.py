@@ -39,6 +39,23 @@ def test_loads_and_checks_run_no_python(spark):
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_a_batch_reads_new_rows_and_shuffles_once(spark, capsys):
+    """The scan gets a lower time bound; the key aggregate hashes, and no join deals rows by source."""
+    from fxvault.operators import vault as V
+
+    fx_session.prepare(spark)
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, "", external={n: table_path(folder, n) for n in (*STAGE_TABLES, *VAULT_TABLES)})
+    obs, _ = loads.batch_observations(wh, loads.configured(Tables(spark, folder).rate_sources))
+    candidates = V.satellite_candidates(obs)
+    candidates.explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert sum("GreaterThan(timestamp," in line for line in pushed) == 2
+    plan = plan_of(candidates)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
+
+
 def test_default_load_time_is_after_the_data():
     assert jobs.DEFAULT_LOAD_TS > datetime(2025, 12, 31, 23, 59, tzinfo=timezone.utc)
 

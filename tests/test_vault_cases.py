@@ -91,6 +91,34 @@ def test_second_pair_gets_its_own_link(spark):
                          wh.read("vault_links"), wh.read("vault_rate_values")).count() == 0
 
 
+def test_texts_that_join_alike_share_a_link_but_no_rate(spark):
+    """Pair and source are joined without a separator: USDRU+Bank and USDRUB+ank give one link key."""
+    wh = new_warehouse(spark, "alike")
+    noon = datetime(2025, 6, 3, 12, tzinfo=UTC)
+    wh.append("stage_quotes", quote(spark, "a", noon, "Bank", "USDRU", "1", "2").union(
+        quote(spark, "b", noon, "ank", "USDRUB", "3", "4")))
+    src = spark.createDataFrame([(name, "html", ["buy", "sell"]) for name in ("Bank", "ank")],
+                                "source string, kind string, rate_types array<string>")
+    rows = loads.load(wh, T2, src).rows.collect()
+    assert sorted((r.record_source, r.rate_value) for r in rows) == [
+        ("Bank", 1), ("Bank", 2), ("ank", 3), ("ank", 4)]
+    assert len({r.link_hk for r in rows}) == 2
+    assert len({r.exchange_rate_hk for r in rows}) == 4
+
+
+def test_conflicts_are_counted_by_rounded_rate(spark):
+    from fxvault.operators.observations import to_observations
+    from fxvault.operators.vault import key_conflicts
+    from fxvault.schemas import QUOTES
+
+    noon = datetime(2025, 6, 3, 12, tzinfo=UTC)
+    rows = [("70.1", "71"), ("70.1", "71"), ("70.2", "71.0000001"), ("70.3", "71")]
+    stage = spark.createDataFrame([(str(i), noon, "a.example", "USDRUB", Decimal(b), Decimal(s))
+                                   for i, (b, s) in enumerate(rows)], STAGE_QUOTES)
+    found = key_conflicts(to_observations(stage, QUOTES)).collect()
+    assert [(r.source, r.pair, r.rate_type, r.n_rates) for r in found] == [("a.example", "USDRUB", "buy", 3)]
+
+
 def test_second_source_same_timestamps(spark):
     wh = loaded_example(spark, "second_source")
     q, _ = example_stage(spark)
