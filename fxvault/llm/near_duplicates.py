@@ -76,8 +76,9 @@ def _signed(value: int) -> int:
 
 
 def spanning_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
-    """Links that connect exactly the values reachable by steps of at most ``radius`` bits."""
-    links, left = [], values
+    """Links that connect exactly the signed values reachable by steps of at most ``radius`` bits."""
+    # Of a signed number, NumPy counts the bits of the absolute value.
+    links, left = [], values.view(np.uint64)
     while len(left):
         front, left = left[:1], left[1:]
         while len(front) and len(left):
@@ -85,7 +86,7 @@ def spanning_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
             near = np.bitwise_count(left ^ node) <= radius
             if near.any():
                 found, left = left[near], left[~near]
-                links += [(int(node), int(x)) for x in found]
+                links += [(int(node.view(np.int64)), int(x)) for x in found.view(np.int64)]
                 front = np.concatenate([front, found])
     return links
 

@@ -40,8 +40,10 @@ def test_components_of_fingerprints(spark, monkeypatch):
     values = {0, *map(int, draw.integers(-2**62, 2**62, 40))}
     for base in list(values)[:5]:
         for _ in range(25):
-            base ^= sum(1 << int(b) for b in draw.choice(62, 2, replace=False))
+            base ^= sum(near_duplicates._signed(1 << int(b)) for b in draw.choice(64, 2, replace=False))
             values.add(base)
+    # Apart from the first value by the top bit and one more, and by the top four bits.
+    values |= {5 << 40, 5 << 40 ^ -2**63 ^ 1, 3 << 50, 3 << 50 ^ -2**60}
     values = sorted(values)
     links = near_duplicates.fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"))
     roots = {r.node: r.root for r in connected_components(links).collect()}
