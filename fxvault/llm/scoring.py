@@ -1,12 +1,12 @@
-"""Language-model scores by prediction by partial matching (PPM) over the bytes of words."""
+"""Language-model scores by prediction by partial matching (PPM) over the bytes of texts."""
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +15,13 @@ from fxvault.llm.words import FREQUENT_WORDS, frequency_floor, from_driver, to_w
 
 ORDER = 5
 GROUPS = 8
-# Trie rows that one pass over the word table holds in a task, at 16 bytes each.
-TRIE_ROWS = 1 << 23
+# A gram is a byte to predict, in the lowest 9 bits, and the up to ORDER bytes before it.
+GRAM_BITS = 9 * (ORDER + 1)
+# Rows of grams that a task predicts together.
+TRIE_ROWS = 1 << 18
+# Grams that a task counts before it hands them on, and texts and bytes that it takes apart together.
+GRAMS_AT_ONCE = 1 << 21
+TEXTS_AT_ONCE, BYTES_AT_ONCE = 500, 1 << 20
 # No word has white space in it. These bytes stand for a word's edge and for the text's end.
 EDGE, END = b" ", b"\n"
 
@@ -26,14 +31,14 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(symbol, history, word number) of each byte to predict; history packs the bytes before it, last lowest.
+def _positions(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(symbol, history, text number) of each byte to predict; history packs the bytes before it, last lowest.
 
-    A word is predicted byte by byte and then by its edge; its history starts
-    with an edge and never reaches into the word before. Bytes count from 1, so
-    that a zero in a history means that it is shorter.
+    A text is its tokens with an edge before each; all bytes but the first edge
+    are predicted. The history runs on across words. Bytes count from 1, so that
+    a zero in a history means that it is shorter.
     """
-    spelled = [EDGE + w + EDGE if w != END else EDGE + w for w in words]
+    spelled = [EDGE + EDGE.join(tokens(t)) for t in texts]
     data = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64) + 1
     sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
     starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -43,7 +48,18 @@ def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         shifted = np.concatenate([np.zeros(back, np.int64), data[:-back]]) if len(data) > back else data * 0
         history |= np.where(place >= back, shifted, 0) << (9 * (back - 1))
     inner = place > 0
-    return data[inner], history[inner], np.repeat(np.arange(len(words)), sizes)[inner]
+    return data[inner], history[inner], np.repeat(np.arange(len(texts)), sizes)[inner]
+
+
+def _portions(texts: list[bytes | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first text, grams, their text's number from there) of a few texts at a time."""
+    first, size = 0, 0
+    for end, text in enumerate(texts, 1):
+        size += len(text or b"")
+        if size >= BYTES_AT_ONCE or end - first == TEXTS_AT_ONCE or end == len(texts):
+            symbol, history, number = _positions(texts[first:end])
+            yield first, history << 9 | symbol, number
+            first, size = end, 0
 
 
 def _context(history: np.ndarray, order: int) -> np.ndarray:
@@ -55,29 +71,34 @@ def _has(history: np.ndarray, order: int) -> np.ndarray:
     return (history >> 9 * (order - 1) > 0) if order else np.ones(len(history), bool)
 
 
-def byte_tries(words: DataFrame) -> DataFrame:
-    """(model, context, symbol, n) of every context of up to ORDER bytes, from (word, counts).
+def _summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, place = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([n for _, n in counted])).astype(np.int64)
 
-    There is one trie for each part of the corpus, and a last one for all of them.
-    """
+
+def gram_counts(docs: DataFrame, parts: int) -> DataFrame:
+    """(gram, n, counts): occurrences in all texts and in each part, from (text, part) as in ``word_counts``."""
     def run(batches):
+        def rows(keys, n):
+            return pa.record_batch([pa.array(keys & ((1 << GRAM_BITS) - 1)), pa.array((keys >> GRAM_BITS) - 1),
+                                    pa.array(n)], names=["gram", "part", "n"])
+
+        held = []
         for batch in batches:
-            weights = np.array(batch.column(1).to_pylist(), np.int64)
-            weights = np.column_stack([weights, weights.sum(axis=1)])
-            symbol, history, word = _positions(batch.column(0).to_pylist())
-            for model, own in enumerate(weights.T):
-                for order in range(ORDER + 1):
-                    used = _has(history, order) & (own[word] > 0)
-                    table = pa.table({"context": _context(history[used], order), "symbol": symbol[used],
-                                      "n": own[word[used]]})
-                    table = table.group_by(["context", "symbol"], use_threads=False).aggregate([("n", "sum")])
-                    if table.num_rows:
-                        yield pa.record_batch([pa.array(np.full(table.num_rows, model)), *(
-                            table.column(c).combine_chunks() for c in ("context", "symbol", "n_sum"))],
-                            names=["model", "context", "symbol", "n"])
-
-    return (words.select("word", "counts").mapInArrow(run, "model long, context long, symbol long, n long")
-            .groupBy("model", "context", "symbol").agg(F.sum("n").alias("n")))
+            part = np.array([-1 if p is None else p for p in batch.column(1).to_pylist()], np.int64)
+            for first, grams, text in _portions(batch.column(0).to_pylist()):
+                held.append(np.unique((part[first + text] + 1) << GRAM_BITS | grams, return_counts=True))
+                if sum(len(keys) for keys, _ in held) > GRAMS_AT_ONCE:
+                    held = [_summed(held)]
+                    if len(held[0][0]) > GRAMS_AT_ONCE // 2:
+                        yield rows(*held.pop())
+        if held:
+            yield rows(*_summed(held))
+
+    counted = (docs.select(F.col("text").cast("binary").alias("text"), F.col("part").cast("int").alias("part"))
+               .mapInArrow(run, "gram long, part long, n long"))
+    own = F.array(*(F.sum(F.when(F.col("part") == k, F.col("n")).otherwise(0)) for k in range(parts)))
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"), own.alias("counts"))
 
 
 class Predictor:
@@ -135,54 +156,82 @@ class Predictor:
         return score
 
 
-def _passes(trie: DataFrame, rows: int) -> list[list[int]]:
-    """Last bytes of contexts in groups whose share of the trie has at most ``rows`` rows."""
-    last = trie.where("context > 0").groupBy((F.col("context") % 512).alias("last")).count().collect()
-    groups, size = [[]], 0
-    for row in sorted(last, key=lambda r: r["last"]):
-        if groups[-1] and size + row["count"] > rows:
-            groups.append([])
-            size = 0
-        groups[-1].append(row["last"])
-        size += row["count"]
-    return groups
-
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of lists of ``width`` numbers, one row each."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _predicted(grams: np.ndarray, counts: np.ndarray, given: np.ndarray, given_counts: np.ndarray) -> np.ndarray:
+    """Scores of ``grams`` under each part and under all; ``given`` has the counts of contexts of up to two bytes."""
+    codes, weights = [given], [given_counts]
+    for order in range(3, ORDER + 1):
+        used = grams >> 9 * order > 0
+        codes.append(grams[used] & ((1 << 9 * (order + 1)) - 1))
+        weights.append(counts[used])
+    codes, place = np.unique(np.concatenate(codes), return_inverse=True)
+    weights = np.concatenate(weights)
+    scores = []
+    for own in (*weights.T, weights.sum(axis=1)):
+        n = np.bincount(place, own, len(codes)).astype(np.int64)
+        trie = pa.table({"context": codes[n > 0] >> 9, "symbol": codes[n > 0] & 511, "n": n[n > 0]})
+        scores.append(Predictor(trie)(grams & 511, grams >> 9))
+    return np.column_stack(scores)
+
+
+def gram_scores(grams: DataFrame, parts: int, rows: int = TRIE_ROWS) -> DataFrame:
+    """(gram, n, scores): log10 probability of every gram's last byte under each part's trie and that of all parts.
+
+    Grams are dealt out by the last three bytes of their history, so that a task
+    has all the longer contexts that it needs. Counts after two bytes are joined
+    to each three bytes that end with them, at most 256. Only those after one
+    byte, at most 65,536 rows, are handed to every task.
+    """
+    def shorter(order: int) -> DataFrame:
+        code = F.col("gram").bitwiseAND(F.lit((1 << 9 * (order + 1)) - 1))
+        return grams.groupBy(code.alias("gram")).agg(
+            F.array(*(F.sum(F.get("counts", F.lit(k))) for k in range(parts))).alias("counts"))
 
-def word_scores(words: DataFrame, tries: DataFrame, models: int, rows: int = TRIE_ROWS) -> DataFrame:
-    """(word, scores): log10 probability of every word of ``words`` under each model.
+    single = to_workers(shorter(1))
+    own = grams.select(F.shiftright("gram", 9).bitwiseAND(F.lit((1 << 27) - 1)).alias("ending"), "gram", "n", "counts")
+    pairs = shorter(2).where(F.col("gram") >= 1 << 18).withColumn("pair", F.shiftright("gram", 9))
+    endings = own.select("ending", F.col("ending").bitwiseAND(F.lit((1 << 18) - 1)).alias("pair")).distinct()
+    given = endings.join(pairs, "pair").select("ending", "gram", F.lit(0).cast("long").alias("n"), "counts")
 
-    The tries are handed to the tasks in parts. All contexts that one prediction
-    can need end with the same byte, so each prediction is made in one part;
-    every part also has the empty context. A word's score is the sum over parts.
-    Each part's scores are written before the next part is handed out, so only
-    one part is in memory at a time.
-    """
-    scored = None
-    for group in _passes(tries, rows):
-        part = to_workers(tries.where((F.col("context") % 512).isin([0, *group])).select(
-            F.col("model").cast("short"), "context", F.col("symbol").cast("short"), "n")
-            .sortWithinPartitions("model", "context", "symbol"))
-
-        def run(batches, part=part, group=tuple(group)):
-            predictors = trie_predictors(part, models)
-            for batch in batches:
-                spelled = batch.column(0).to_pylist()
-                symbol, history, word = _positions(spelled)
-                mine = np.isin(history % 512, group)
-                symbol, history, word = symbol[mine], history[mine], word[mine]
-                scores = [np.bincount(word, predict(symbol, history), len(spelled)) for predict in predictors]
-                yield pa.record_batch([batch.column(0), pa.array(np.column_stack(scores).tolist())],
-                                      names=["word", "scores"])
-
-        one = stored(words.select("word").mapInArrow(run, "word binary, scores array<double>"), "scores")
-        part.destroy()
-        scored = one if scored is None else scored.union(one)
-    return scored.groupBy("word").agg(F.array(*(F.sum(F.get("scores", F.lit(m))) for m in range(models))).alias("scores"))
-
-
-def trie_predictors(broadcast, models: int) -> list[Predictor]:
-    tries = from_driver(broadcast)
-    return [Predictor(tries.filter(pc.equal(tries.column("model"), m))) for m in range(models)]
+    def run(batches):
+        table = from_driver(single)
+        after_one, one_counts = table.column("gram").to_numpy(), _matrix(table.column("counts"), parts)
+
+        def scored(held):
+            gram, n = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in (1, 2))
+            counts = np.concatenate([_matrix(b.column(3), parts) for b in held])
+            # Only the joined counts of pairs have no n. Several endings can have the same ones.
+            mine, (pair, at) = n > 0, np.unique(gram[n == 0], return_index=True)
+            scores = _predicted(gram[mine], counts[mine], np.concatenate([after_one & 511, after_one, pair]),
+                                np.concatenate([one_counts, one_counts, counts[~mine][at]]))
+            return pa.record_batch([pa.array(gram[mine]), pa.array(n[mine]), pa.ListArray.from_arrays(
+                np.arange(len(scores) + 1, dtype=np.int32) * (parts + 1), scores.ravel())], names=["gram", "n", "scores"])
+
+        held, size = [], 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ending = batch.column(0).to_numpy()
+            # The last ending may go on in the next batch.
+            cut = int(np.searchsorted(ending, ending[-1]))
+            if held and held[-1].column(0)[-1].as_py() != ending[0] and not cut and size >= rows:
+                yield scored(held)
+                held, size = [], 0
+            elif cut and size + cut >= rows:
+                yield scored([*held, batch.slice(0, cut)])
+                held, size, batch = [], 0, batch.slice(cut)
+            held.append(batch)
+            size += batch.num_rows
+        if held:
+            yield scored(held)
+
+    return (own.unionByName(given).repartition("ending").sortWithinPartitions("ending")
+            .mapInArrow(run, "gram long, n long, scores array<double>"))
 
 
 def score_documents(docs: DataFrame, chosen: Column, groups: str = "lang", most_groups: int = GROUPS,
@@ -193,14 +242,14 @@ def score_documents(docs: DataFrame, chosen: Column, groups: str = "lang", most_
     word model that adds one to each count) and score (PPM). Tokens are the
     lower-cased words and one end per text; null text counts as empty.
 
-    PPM contexts start at a word's edge, so a word has the same score wherever
-    it stands. The corpus is counted into a table of distinct words; the tries
-    are built from that table, and each distinct word is scored once. There is
+    PPM contexts are the up to ORDER bytes before a byte, across words. The corpus
+    is counted into a table of distinct grams, a byte with its history; the tries
+    are built from that table, and each distinct gram is scored once. There is
     a trie for each of the ``most_groups`` largest values of the column
     ``groups`` among the chosen rows, and one for all chosen rows. A text's
     probability is the mean of its probabilities under these models, so texts
     are scored without knowing their group. Documents add up the values of
-    frequent words as they are read; other words are joined by a shuffle.
+    frequent words and grams as they are read; others are joined by a shuffle.
     """
     taken = F.coalesce(chosen, F.lit(False))
     sizes = docs.where(taken & F.col(groups).isNotNull()).groupBy(groups).count()
@@ -209,21 +258,21 @@ def score_documents(docs: DataFrame, chosen: Column, groups: str = "lang", most_
     for k, name in enumerate(names):
         part = F.when(F.col(groups) == F.lit(name), k).otherwise(part)
     models = len(names) + 2
-    words = stored(word_counts(docs.select("text", F.when(taken, part).alias("part")), tokens, models - 1)
+    given = docs.select("text", F.when(taken, part).alias("part"))
+    words = stored(word_counts(given, tokens, models - 1)
                    .withColumn("n_chosen", F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c)), "words")
+    grams = stored(gram_scores(stored(gram_counts(given, models - 1), "grams"), models - 1, trie_rows), "grams")
     size = words.agg(F.coalesce(F.sum("n_chosen"), F.lit(0)).alias("n"), F.count_if(F.col("n_chosen") > 0).alias("v")).first()
-    tries = stored(byte_tries(words), "tries")
     base = F.log10((F.col("n_chosen") + 1) / F.lit(float(size["n"] + size["v"] + 1)))
-    values = stored(words.select("word", "n", (F.col("n_chosen") > 0).cast("double").alias("known"), base.alias("base"))
-                    .join(word_scores(words, tries, models, trie_rows), "word")
-                    .select("word", "n", F.concat(F.array("known", "base"), "scores").alias("values")), "words")
-    floor = frequency_floor(words, frequent)
+    values = words.select("word", "n", F.array((F.col("n_chosen") > 0).cast("double"), base).alias("values"))
+    floor, gram_floor = frequency_floor(words, frequent), frequency_floor(grams, frequent)
     near = to_workers(values.where(F.col("n") >= floor).drop("n"))
+    near_grams = to_workers(grams.where(F.col("n") >= gram_floor).drop("n"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "text_key", "word", "n", "itself", "n_tokens", "sums"]
 
     def run(batches):
-        number, table = word_numbers(near), word_values(near, models + 2)
+        number, table = word_numbers(near), word_values(near, 2)
         for batch in batches:
             out = [[] for _ in names]
             for doc, text, key in zip(*(c.to_pylist() for c in batch.columns)):
@@ -238,19 +287,53 @@ def score_documents(docs: DataFrame, chosen: Column, groups: str = "lang", most_
             types = [batch.column(0).type, pa.int64(), pa.binary(), *[pa.int64()] * 3, pa.list_(pa.float64())]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(out, types)], names=names)
 
-    parts = keyed(docs).withColumn("text", F.col("text").cast("binary")).mapInArrow(
+    def run_grams(batches):
+        table = from_driver(near_grams)
+        known, scores = table.column("gram").to_numpy(), _matrix(table.column("scores"), models)
+        order = np.argsort(known)
+        # The last row stands for all other grams.
+        known, scores = np.append(known[order], 1 << GRAM_BITS), np.vstack([scores[order], np.zeros(models)])
+        for batch in batches:
+            for first, found, text in _portions(batch.column(1).to_pylist()):
+                at, n_texts = np.searchsorted(known, found), int(text[-1]) + 1
+                far = known[at] != found
+                at[far] = len(known) - 1
+                sums = np.column_stack([np.bincount(text, s[at], n_texts) for s in scores.T])
+                rest, n = np.unique(text[far] << GRAM_BITS | found[far], return_counts=True)
+                # No gram is negative, and each document has its own number, so that these rows spread.
+                key = batch.column(2).to_numpy()[first:first + n_texts]
+                rows = np.concatenate([np.arange(n_texts), rest >> GRAM_BITS])
+                yield pa.record_batch([
+                    batch.column(0).take(pa.array(first + rows)), pa.array(key[rows]),
+                    pa.array(np.concatenate([key | -1 << 63, rest & ((1 << GRAM_BITS) - 1)])),
+                    pa.array(np.concatenate([np.ones(n_texts, np.int64), n])),
+                    pa.array([*sums.tolist(), *[None] * len(n)], pa.list_(pa.float64()))],
+                    names=["doc_id", "text_key", "gram", "n", "sums"])
+
+    texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
+    parts = texts.mapInArrow(
         run, f"doc_id {kind}, text_key long, word binary, n long, itself long, n_tokens long, sums array<double>")
-    far = values.where(F.col("n") < floor).select("word", "values")
+    gram_parts = texts.mapInArrow(run_grams, f"doc_id {kind}, text_key long, gram long, n long, sums array<double>")
+
+    def value(other: str, place: int) -> Column:
+        """One of the values of a row: summed already, or that of a rare word or gram."""
+        return F.coalesce(F.get("sums", F.lit(place)), F.col("n") * F.get(other, F.lit(place)))
+
+    by_word = parts.join(values.where(F.col("n") < floor).select("word", "values"), "word", "left").select(
+        "doc_id", "text_key", "itself", "n_tokens", F.array(value("values", 0), value("values", 1)).alias("base"),
+        F.lit(None).cast("array<double>").alias("ppm"))
+    by_gram = gram_parts.join(grams.where(F.col("n") < gram_floor).select("gram", "scores"), "gram", "left").select(
+        "doc_id", "text_key", F.lit(0).cast("long").alias("itself"), F.lit(0).cast("long").alias("n_tokens"),
+        F.lit(None).cast("array<double>").alias("base"), F.array(*(value("scores", m) for m in range(models))).alias("ppm"))
 
-    def total(place: int) -> Column:
-        """Sum over a document's words of one of their values."""
-        own, other = F.get("sums", F.lit(place)), F.col("n") * F.get("values", F.lit(place))
-        return F.sum(F.coalesce(own, F.lit(0.0)) + F.coalesce(other, F.lit(0.0))) / F.sum("itself")
+    def total(column: str, place: int) -> Column:
+        """Sum over a document's words or grams of one of their values."""
+        return F.sum(F.get(column, F.lit(place))) / F.sum("itself")
 
-    summed = parts.join(far, "word", "left").groupBy("doc_id", "text_key").agg(
+    summed = by_word.unionByName(by_gram).groupBy("doc_id", "text_key").agg(
         F.sum("itself").alias("copies"), (F.sum("n_tokens") / F.sum("itself")).cast("long").alias("n_tokens"),
-        F.round(total(0)).cast("long").alias("n_known"), total(1).alias("base_score"),
-        F.array(*(total(2 + m) for m in range(models))).alias("scores"))
+        F.round(total("base", 0)).cast("long").alias("n_known"), total("base", 1).alias("base_score"),
+        F.array(*(total("ppm", m) for m in range(models))).alias("scores"))
     best = F.array_max("scores")
     mean = best + F.log10(F.aggregate(F.transform("scores", lambda s: F.pow(F.lit(10.0), s - best)), F.lit(0.0),
                                       lambda a, x: a + x) / models)

@@ -105,6 +105,30 @@ def test_scores(odd_documents, frequent, trie_rows):
     assert test_scores.seen == sorted((r.doc_id or 0, round(r.score, 6)) for r in rows)
 
 
+def test_scores_follow_the_order_of_words(spark):
+    """Each score is that of one trie over the whole texts, and depends on which word follows which."""
+    import pyarrow as pa
+
+    texts = [words(s, 40) for s in range(60, 66)] + ["one two three four", "four two one three", "\u4e2d\u6587 x", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    raw = [t and t.encode() for t in texts]
+    for trained in (7, 0):
+        symbol, history, _ = scoring._positions(raw[:trained])
+        counts = Counter((int(h) & ((1 << 9 * k) - 1), int(s)) for s, h in zip(symbol, history)
+                         for k in range(scoring.ORDER + 1) if k == 0 or h >> 9 * (k - 1) > 0)
+        predict = scoring.Predictor(pa.table({
+            "context": pa.array([c for c, _ in counts], pa.int64()), "symbol": pa.array([s for _, s in counts], pa.int64()),
+            "n": pa.array(counts.values(), pa.int64())}))
+        for frequent, rows in ((1 << 19, 1 << 18), (20, 30)):
+            found = scoring.score_documents(docs, F.col("doc_id") < trained, frequent=frequent, trie_rows=rows).collect()
+            found = {r.doc_id: r.score for r in found}
+            for i, text in enumerate(raw):
+                symbol, history, _ = scoring._positions([text])
+                # Without groups, both tries hold all chosen texts, so the mean is either score.
+                assert found[i] == pytest.approx(predict(symbol, history).sum())
+        assert (abs(found[6] - found[7]) > 0.1) == bool(trained)
+
+
 def test_predictions_sum_to_one():
     """Over all 256 byte values, the probabilities after any history add up to one."""
     import pyarrow as pa
