@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxvault.llm.frames import covered, stored, with_text_key
+from fxvault.llm.quality_rules import SPACE_CHARACTERS
 
 WINDOW_LINES = 3
 
@@ -18,7 +19,7 @@ def line_windows(docs: DataFrame, key: str, window: int = WINDOW_LINES) -> DataF
     Lines end at a line feed and are compared without the white space around
     them. start and end count all lines, blank ones included; the line at end is the first after the run.
     """
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(F.trim(line).alias("line"), i.alias("at")))
+    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(F.btrim(line, F.lit(SPACE_CHARACTERS)).alias("line"), i.alias("at")))
     full = F.filter(lines, lambda x: F.length(x["line"]) > 0)
     rows = docs.select("doc_id", key, full.alias("full")).where(F.size("full") >= window)
     taken = F.transform(

@@ -156,6 +156,13 @@ def test_repeated_lines(spark):
     assert {i: r.n_removed for i, r in rows.items()} == {1: 0, 2: 5, 3: 5, 4: 0, 5: 0, 6: 0, 7: 2}
 
 
+def test_repeated_lines_with_other_white_space(spark):
+    shared = [words(s, 9) for s in range(20, 24)]
+    docs = spark.createDataFrame([(1, "\n".join(shared)), (2, "own\r\n" + "\r\n\t\r\n".join(shared) + "\r\nend")],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()}[2] == "own\r\nend"
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(i, words(i, 60) if i % 2 else words(i, 60).upper().replace(" ", "!! "), i % 2) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
