@@ -1,44 +1,64 @@
-"""Removing passages that repeat across a corpus, by windows of three lines."""
+"""Removing passages that repeat across a corpus, by windows of three sentences or lines."""
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fxvault.llm.frames import covered, stored, with_text_key
-from fxvault.llm.quality_rules import SPACE_CHARACTERS
+from fxvault.llm.frames import stored, with_text_key
+from fxvault.llm.quality_rules import SPACE, SPACE_CHARACTERS
 
 WINDOW_LINES = 3
+# A passage of more words counts even if it has fewer sentences or lines than a window.
+LONG_WORDS = 50
+# Places between two units: after a line feed, and after a sentence if its line goes on.
+UNIT_ENDS = r"(?<=\n)|(?<=[.!?])(?=[ \t]+[^ \t\r\n])|(?<=[\u3002\uff01\uff1f])(?=[^ \t\r\n])"
 
 
 def line_windows(docs: DataFrame, key: str, window: int = WINDOW_LINES) -> DataFrame:
-    """(doc_id, key, start, end, hash_a, hash_b) of every ``window`` non-blank lines in a row.
+    """(doc_id, key, start, end, hash_a, hash_b) of every ``window`` non-blank units in a row.
 
-    Lines end at a line feed and are compared without the white space around
-    them. start and end count all lines, blank ones included; the line at end is the first after the run.
+    Units are lines, cut at sentence ends, and are compared without the white
+    space around them. Fewer units in a row are a window too if they have over
+    LONG_WORDS words. start and end count all units, blank ones included; the
+    unit at end is the first after the run.
     """
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(F.btrim(line, F.lit(SPACE_CHARACTERS)).alias("line"), i.alias("at")))
-    full = F.filter(lines, lambda x: F.length(x["line"]) > 0)
-    rows = docs.select("doc_id", key, full.alias("full")).where(F.size("full") >= window)
-    taken = F.transform(
-        F.sequence(F.lit(1), F.size("full") - window + 1),
-        lambda i: F.slice("full", i, F.lit(window)))
-    return (rows.select("doc_id", key, F.explode(taken).alias("w"))
-            .select("doc_id", key, F.col("w")[0]["at"].alias("start"), (F.col("w")[window - 1]["at"] + 1).alias("end"),
+    units = F.transform(F.split("text", UNIT_ENDS), lambda unit, i: F.struct(
+        F.btrim(unit, F.lit(SPACE_CHARACTERS)).alias("line"), i.alias("at")))
+    full = F.transform(F.filter(units, lambda x: F.length(x["line"]) > 0), lambda x: F.struct(
+        x["line"].alias("line"), x["at"].alias("at"), F.size(F.split(x["line"], SPACE)).alias("words")))
+    rows = docs.select("doc_id", key, full.alias("full")).where(F.size("full") > 0)
+
+    def taken(size: int) -> Column:
+        """All runs of ``size`` units; null for short ones with few words."""
+        def run(i: Column) -> Column:
+            units = F.slice("full", i, F.lit(size))
+            if size == window:
+                return units
+            n_words = sum((F.get("full", i - 1 + k)["words"] for k in range(size)), F.lit(0))
+            return F.when(n_words > LONG_WORDS, units)
+
+        runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("full") - size + 1, F.lit(1))), run)
+        return F.filter(runs, lambda w: F.size(w) == size)
+
+    return (rows.select("doc_id", key, F.explode(F.concat(*map(taken, range(1, window + 1)))).alias("w"))
+            .select("doc_id", key, F.col("w")[0]["at"].alias("start"), (F.element_at("w", -1)["at"] + 1).alias("end"),
                     F.xxhash64(F.col("w.line")).alias("hash_a"),
-                    F.xxhash64(F.lit(window), F.col("w.line")).alias("hash_b")))
+                    F.xxhash64(F.size("w"), F.col("w.line")).alias("hash_b")))
 
 
 def repeated_lines(docs: DataFrame, key: str, window: int = WINDOW_LINES) -> DataFrame:
-    """(doc_id, key, spans): line ranges that repeat an earlier window, per document."""
+    """(doc_id, key, spans): unit ranges that repeat an earlier window, per document."""
     windows = line_windows(docs, key, window)
     first = (windows.groupBy("hash_a", "hash_b")
              .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", key, "start", "end")).alias("first"))
              .where("n > 1").drop("n"))
     here = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col(f"first.{key}") == F.col(key))
-    # A window may overlap its own first occurrence; those lines stay.
+    # A window may overlap its own first occurrence; those units stay.
     start = F.when(here, F.greatest(F.col("start"), F.col("first.end"))).otherwise(F.col("start"))
     return (windows.join(stored(first, "windows"), ["hash_a", "hash_b"])
             .where(~(here & (F.col("start") == F.col("first.start"))))
@@ -49,11 +69,12 @@ def repeated_lines(docs: DataFrame, key: str, window: int = WINDOW_LINES) -> Dat
 def without_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     """All rows and columns of ``docs`` (doc_id, text, ...) plus n_lines and n_removed.
 
-    Every run of ``window`` non-blank lines is looked up in the whole corpus.
-    Its first occurrence, by doc_id and place, stays; the lines of all later
-    ones go, overlapping ranges merged. A text of fewer lines is left as it is,
-    null text stays null, and a text that loses all lines becomes empty. Rows
-    equal in doc_id and text count as one occurrence. A column of ``docs``
+    Every run of ``window`` sentences or non-blank lines, and every shorter one
+    of over LONG_WORDS words, is looked up in the whole corpus. Its first
+    occurrence, by doc_id and place, stays; all later ones go, overlapping
+    ranges merged. n_removed counts the lines that lost text. Null text stays
+    null, and a text that loses everything becomes empty. Rows equal in doc_id
+    and text count as one occurrence. A column of ``docs``
     named n_lines or n_removed is replaced.
     """
     rows, key = with_text_key(docs)
@@ -61,22 +82,38 @@ def without_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataF
     joined = (rows.join(spans, (rows[key] == spans["_key"]) & rows["doc_id"].eqNullSafe(spans["_id"]), "left")
               .select(F.struct(*docs.columns).alias("row"), "spans"))
     texts = F.col("row.text")
-    kept = F.when(F.col("spans").isNull(), texts).otherwise(_without_spans(texts, "spans"))
+    cleaned = _without_spans(texts, "spans")
+    kept = F.when(F.col("spans").isNull(), texts).otherwise(cleaned["text"])
     return joined.select(
         *(kept.alias(c) if c == "text" else F.col("row")[c].alias(c)
           for c in docs.columns if c not in ("n_lines", "n_removed")),
         F.coalesce(F.size(F.split(texts, "\n")), F.lit(0)).alias("n_lines"),
-        F.coalesce(covered("spans"), F.lit(0)).cast("int").alias("n_removed"))
+        cleaned["n_removed"].alias("n_removed"))
 
 
-@F.arrow_udf(T.StringType())
+@F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.IntegerType())]))
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts without the lines in their sorted ranges."""
-    cleaned = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-        lines, kept, upto = (text or "").split("\n"), [], 0
-        for span in found or ():
-            kept += lines[upto:span["start"]]
-            upto = max(upto, span["end"])
-        cleaned.append("\n".join(kept + lines[upto:]) if found else text)
-    return pa.array(cleaned, pa.string())
+    """Texts without the units in their sorted ranges, and how many lines lost text."""
+    cleaned = [_without(text, found) if found else (text, 0) for text, found in zip(texts.to_pylist(), spans.to_pylist())]
+    return pa.StructArray.from_arrays([pa.array([text for text, _ in cleaned], pa.string()),
+                                       pa.array([n for _, n in cleaned], pa.int32())], names=["text", "n_removed"])
+
+
+def _without(text: str, spans: list[dict]) -> tuple[str, int]:
+    units, gone = re.split(UNIT_ENDS, text), set()
+    for span in spans:
+        gone.update(range(span["start"], span["end"]))
+    kept, line, touched, broken = [], 0, set(), False
+    for i, unit in enumerate(units):
+        if i in gone:
+            touched.add(line)
+            broken |= unit.endswith("\n")
+        else:
+            # What is left of two lines stays on two lines.
+            if broken and kept and not kept[-1].endswith("\n"):
+                kept.append("\n")
+            kept.append(unit)
+            broken = False
+        line += unit.endswith("\n")
+    text = "".join(kept)
+    return text.removesuffix("\n") if len(units) - 1 in gone else text, len(touched)

@@ -156,6 +156,20 @@ def test_repeated_lines(spark):
     assert {i: r.n_removed for i, r in rows.items()} == {1: 0, 2: 5, 3: 5, 4: 0, 5: 0, 6: 0, 7: 2}
 
 
+def test_repeated_passages_within_lines(spark):
+    """Long passages on one line go, as do three sentences inside lines; what is around them stays."""
+    long, (a, b, c) = words(30, 59), (words(s, 6) + "." for s in (31, 32, 33))
+    docs = spark.createDataFrame([
+        (1, f"first\n{long}\nlast"), (2, f"other\n{long}\nend"), (3, long), (4, f"{a} {b} {c}"),
+        (5, f"Mine. {a} {b} {c}\nnext"), (6, f"Mine! {a}\n{b} {c} Yours."), (7, f"{a} {b}"),
+        (8, f"{words(34, 20)}.\n{words(35, 40)}"), (9, f"x\n{words(34, 20)}. {words(35, 40)}\ny\n")],
+        "doc_id long, text string")
+    rows = {r.doc_id: (r.text, r.n_removed) for r in lines.without_repeated_lines(docs).collect()}
+    assert [rows[i] for i in (2, 3, 5, 6, 9)] == [
+        ("other\nend", 1), ("", 1), ("Mine.\nnext", 1), ("Mine!\n Yours.", 2), ("x\ny\n", 1)]
+    assert all(rows[r.doc_id] == (r.text, 0) for r in docs.collect() if r.doc_id in (1, 4, 7, 8))
+
+
 def test_repeated_lines_with_other_white_space(spark):
     shared = [words(s, 9) for s in range(20, 24)]
     docs = spark.createDataFrame([(1, "\n".join(shared)), (2, "own\r\n" + "\r\n\t\r\n".join(shared) + "\r\nend")],
