@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxvault.llm import bpe, decontamination, lines, near_duplicates, quality
-from fxvault.llm.frames import prepare
+from fxvault.llm.frames import prepare, spare_name
 from fxvault.llm.jobs import KEPT_FROM_SCORE, tokenizer_definition
 from fxvault.session import new_run_dir
 from fxvault.sources.tables import read_table
@@ -32,11 +32,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least doc_id of every near-duplicate group."""
+    """One document of every near-duplicate group: the least doc_id, then the least text key; null ids come last."""
     prepare(spark)
-    groups = near_duplicates.near_duplicate_components(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    name, copies = spare_name(docs, "key"), spare_name(docs, "copies")
+    rows = docs.withColumn(name, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                          F.xxhash64("text").alias("text_key")))
+    groups = near_duplicates.near_duplicate_components(rows.select(F.col(name).alias("doc_id"), "text"))
+    first = (groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(name))
+             .agg(F.count("*").alias(copies)))
+    kept = rows.join(first, name)
+    # Only rows equal in id and text need another shuffle.
+    return (kept.where(F.col(copies) == 1).unionByName(kept.where(F.col(copies) > 1).dropDuplicates([name]))
+            .select(*docs.columns))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

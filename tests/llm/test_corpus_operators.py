@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fxvault.llm import (bpe, decontamination, language, lines, near_duplicates, quality, quality_rules, scoring,
                          sharding, token_trees)
 from fxvault.llm.graph import connected_components
@@ -66,6 +67,14 @@ def test_near_duplicates_of_odd_rows(odd_documents):
     assert by_id[7].fingerprint % 2**64 == one
 
 
+def test_one_of_each_group_stays(spark):
+    a, b, c = (words(s, 50) for s in (70, 71, 72))
+    docs = spark.createDataFrame([(None, a), (None, b), (1, b), (2, c), (2, c), (2, words(73, 50)), (3, c)],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (1, b), (2, c), (2, words(73, 50))])
+
+
 def test_token_trees_follow_edits(spark):
     count = token_trees.token_counter(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes())
     draw = np.random.default_rng(3)
