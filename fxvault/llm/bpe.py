@@ -25,7 +25,7 @@ WORD = re.compile(f" ?[{LATIN}]++(?=[{SPACES}{SIGNS}]|$)| ?[^{SPACES}]+|[{SPACES
 
 
 @cache
-def _tokenizer(definition: str):
+def load_tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -54,32 +54,38 @@ def word_splitter(special: list[str]):
 
 
 def special_tokens(definition: str) -> list[str]:
-    return [t.content for t in _tokenizer(definition).get_added_tokens_decoder().values()]
+    return [t.content for t in load_tokenizer(definition).get_added_tokens_decoder().values()]
 
 
 def id_type(definition: str) -> str:
     """Little-endian unsigned integers of the least size that holds all ids of a vocabulary."""
-    return "<u2" if _tokenizer(definition).get_vocab_size() <= 1 << 16 else "<u4"
+    return "<u2" if load_tokenizer(definition).get_vocab_size() <= 1 << 16 else "<u4"
 
 
 def encoded_words(words: DataFrame, definition: str) -> DataFrame:
     """All columns of ``words`` plus ids, the word's ids in the form that ``id_type`` gives."""
     @F.arrow_udf("binary")
     def encode(words: pa.Array) -> pa.Array:
-        found, form = _tokenizer(definition), id_type(definition)
+        found, form = load_tokenizer(definition), id_type(definition)
         return pa.array([np.array(e.ids, form).tobytes() for e in found.encode_batch_fast(
             words.to_pylist(), add_special_tokens=False)], pa.binary())
 
     return words.withColumn("ids", encode("word"))
 
 
-def id_pieces(definition: str) -> list[bytes]:
-    """Bytes of every id of a byte-level vocabulary, in id order."""
-    tokenizer = _tokenizer(definition)
-    # The vocabulary writes printable Latin-1 bytes as themselves and the others from U+0100 on.
+def byte_characters() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary.
+
+    It writes printable Latin-1 bytes as themselves and the others from U+0100 on.
+    """
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
+    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
+
+
+def id_pieces(definition: str) -> list[bytes]:
+    """Bytes of every id of a byte-level vocabulary, in id order."""
+    tokenizer, byte_of = load_tokenizer(definition), byte_characters()
     added = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
     names = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
     return [added.get(i) or bytes(byte_of[c] for c in name) for i, name in enumerate(names)]

@@ -8,12 +8,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxvault.llm import (bpe, decontamination, language, lines, near_duplicates, quality, quality_rules, scoring,
-                         sharding)
+from fxvault.llm import (bpe, collocations, decontamination, language, lines, near_duplicates, quality, quality_rules,
+                         scoring, sharding, token_files)
 from fxvault.llm.frames import fold, prepare
+from fxvault.session import new_run_dir
 from fxvault.sources.tables import read_table
 
 KEPT_FROM_SCORE = 0.3
+# The id after each document in token-id files.
+END_OF_DOCUMENT = 1
 
 
 def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -89,3 +92,16 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of their decoding."""
     return bpe.encoding_digests(bpe.encode_documents(_documents(spark, folder), tokenizer_definition()))
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus to token-id files and give what they hold of every document."""
+    files = token_files.write_token_files(_documents(spark, folder), tokenizer_definition(name="word_bpe_49k.json"),
+                                          END_OF_DOCUMENT, new_run_dir(spark, "tokens"))
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together, best first."""
+    return collocations.collocations(_documents(spark, folder))

@@ -261,7 +261,7 @@ def test_rule_measures(odd_documents):
 @pytest.mark.parametrize("frequent", [1 << 19, 2])
 def test_encoding_matches_the_tokenizer(odd_documents, frequent):
     definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
-    tokenizer = bpe._tokenizer(definition)
+    tokenizer = bpe.load_tokenizer(definition)
     rows = bpe.encode_documents(odd_documents, definition, frequent).collect()
     expected = Counter()
     for r in odd_documents.collect():
