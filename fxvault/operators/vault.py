@@ -19,6 +19,8 @@ from fxvault.operators.observations import with_keys
 
 SATELLITE_KEY = ["link_hk", "exchange_rate_hk"]
 OBSERVED = ["source", "pair", "rate_type", "rate_timestamp"]
+# What one poll of a source for a pair shares.
+POLL = ["source", "pair", "rate_timestamp"]
 
 
 def _lineage(load_ts: datetime):
@@ -48,11 +50,18 @@ def hub_rate_type_delta(declared: DataFrame, hub: DataFrame, load_ts: datetime)
 
 
 def link_delta(obs: DataFrame, links: DataFrame, load_ts: datetime) -> DataFrame:
-    """Unseen (pair, source, rate type) links, each pointing at its own pair."""
-    candidates = obs.select("link_hk", "currency_pair_hk", "rate_type_hk", "source").distinct()
+    """Unseen links of pair, source and rate type, one row per key.
+
+    The key joins its texts without a separator, so two links may share one:
+    pair USDRU of source Bank, and USDRUB of ank. The least source and pair then
+    stand for both.
+    """
+    candidates = obs.select("link_hk", "source", "pair", "currency_pair_hk", "rate_type_hk").distinct()
     fresh = candidates.join(links.select("link_hk"), "link_hk", "left_anti")
-    return fresh.select("link_hk", "currency_pair_hk", "rate_type_hk", _lineage(load_ts),
-                        F.col("source").alias("record_source"))
+    kept = fresh.groupBy("link_hk").agg(
+        F.min(F.struct("source", "pair", "currency_pair_hk", "rate_type_hk")).alias("least"))
+    return kept.select("link_hk", "least.currency_pair_hk", "least.rate_type_hk", _lineage(load_ts),
+                       F.col("least.source").alias("record_source"))
 
 
 def satellite_candidates(obs: DataFrame) -> DataFrame:
@@ -64,9 +73,9 @@ def satellite_candidates(obs: DataFrame) -> DataFrame:
     texts. Stage rows equal but for ``rid`` fall together here. Hubs and links
     derive from the result.
     """
-    return with_keys(_rounded(obs).groupBy(*OBSERVED).agg(
+    return with_keys(rounded(obs).groupBy(*OBSERVED).agg(
         F.min("rate_value").alias("rate_value"), F.max("rate_value").alias("greatest_rate"),
-        F.min("rate_date").alias("rate_date")))
+        F.min("rate_date").alias("rate_date"), F.max("rate_date").alias("greatest_date")))
 
 
 def conflicting(candidates: DataFrame) -> DataFrame:
@@ -74,14 +83,21 @@ def conflicting(candidates: DataFrame) -> DataFrame:
     return candidates.filter(F.col("rate_value") < F.col("greatest_rate"))
 
 
+def conflicting_polls(candidates: DataFrame) -> DataFrame:
+    """(source, pair, rate_timestamp) of every poll staged with two rates, or two rate dates, for one rate type."""
+    unlike = (F.col("rate_value") < F.col("greatest_rate")) | (F.col("rate_date") < F.col("greatest_date"))
+    return candidates.filter(unlike).select(*POLL).distinct()
+
+
 def key_conflicts(obs: DataFrame) -> DataFrame:
     """The satellite keys with more than one rounded rate, and how many each has."""
-    counted = _rounded(obs).groupBy(*OBSERVED).agg(F.count_distinct("rate_value").alias("n_rates"))
+    counted = rounded(obs).groupBy(*OBSERVED).agg(F.count_distinct("rate_value").alias("n_rates"))
     return with_keys(counted.filter(F.col("n_rates") > 1)).select(
         "link_hk", "exchange_rate_hk", *OBSERVED, "n_rates")
 
 
-def _rounded(obs: DataFrame) -> DataFrame:
+def rounded(obs: DataFrame) -> DataFrame:
+    """Observations with the rate as the vault stores it."""
     return obs.withColumn("rate_value", vault_rate(F.col("rate")))
 
 

@@ -22,6 +22,7 @@ from fxvault.operators import status as S
 from fxvault.operators import vault as V
 from fxvault.operators.compare_rates import cash_vs_reference as compare_cash_rates
 from fxvault.operators.reconcile import stage_against_vault
+from fxvault.plans import load_log as LL
 from fxvault.plans import loads as L
 from fxvault.plans import staging as ST
 from fxvault.plans.repair import repair_vault as write_sound_vault
@@ -296,6 +297,19 @@ def load_all_sources(spark: SparkSession, folder: str,
     return _load_all(spark, folder, "load_all_sources", load_ts)[1].rows
 
 
+def load_log(spark: SparkSession, folder: str, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Load all sources by the watermarks of the load log, and give the log as that load left it."""
+    wh, _ = _load_all(spark, folder, "load_log", load_ts)
+    return LL.read(wh)
+
+
+def load_past_conflicts(spark: SparkSession, folder: str, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Load all sources, and set aside only the polls that were staged with different rates."""
+    t = _tables(spark, folder)
+    wh = _warehouse(spark, folder, "load_past_conflicts")
+    return L.load(wh, load_ts, L.configured(t.rate_sources), set_conflicts_aside=True).rows
+
+
 def load_metrics(spark: SparkSession, folder: str,
                  load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """What one all-sources load stored, per source, pair and rate type.

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from fxvault.operators import observations as O
 from fxvault.operators import vault as V
+from fxvault.plans import load_log
 from fxvault.plans.warehouse import Warehouse
-from fxvault.schemas import SPECS, StageSpec
+from fxvault.schemas import SPECS, VAULT_RATE, StageSpec
 
 APPEND_STEPS = ("vault_pairs", "vault_rate_types", "vault_links", "vault_rate_values")
 
@@ -60,6 +61,16 @@ def _quarantine(wh: Warehouse, held_back: DataFrame) -> int:
     return wh.append("stage_quarantine", fresh, label="quarantine")
 
 
+def _set_aside(wh: Warehouse, obs: DataFrame, polls: DataFrame, load_ts: datetime) -> int:
+    """Append every rate of the conflicting polls to their quarantine, once; a rerun finds them there."""
+    if polls.isEmpty():
+        return 0
+    rates = (V.rounded(obs).join(polls, V.POLL, "left_semi")
+             .select(*V.OBSERVED, F.col("rate_value").cast(VAULT_RATE), "rate_date").distinct())
+    fresh = rates.join(wh.read("poll_quarantine").drop("load_date"), rates.columns, "left_anti")
+    return wh.append("poll_quarantine", fresh.withColumn("load_date", F.lit(load_ts)))
+
+
 def _materialise(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate once, then read it back, so later steps share it."""
     df.write.mode("overwrite").parquet(path)
@@ -78,7 +89,7 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
     :func:`fxvault.operators.vault.satellite_candidates` absorbs them.
     ``stage_frames`` replaces the stage tables by given rows (a micro-batch).
     """
-    marks = O.known_watermarks(wh.read("vault_rate_values"))
+    marks = None if lookback is O.ALL_ROWS else load_log.watermarks(wh)
     parts = []
     held_back = []
     for spec in SPECS:
@@ -105,16 +116,23 @@ def batch_observations(wh: Warehouse, sources: DataFrame | None,
 def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
          lookback: timedelta | None = timedelta(0), until: datetime | None = None,
          only_source: str | None = None, stop_after: str | None = None,
-         stage_frames: dict[str, DataFrame] | None = None, skip_conflicting: bool = False) -> LoadResult:
+         stage_frames: dict[str, DataFrame] | None = None, skip_conflicting: bool = False,
+         set_conflicts_aside: bool = False) -> LoadResult:
     """Load the chosen sources' new staged rows into the vault at ``load_ts``.
 
     ``sources`` holds ``source, kind, rate_types`` rows; None loads every
     exchange_name of the stage with the kind of its table. ``stop_after`` names
     an append step after which the load raises :class:`InterruptedLoad`. The
-    result's ``rows`` are the satellite rows that this call added. A conflict
-    stops the load, or with ``skip_conflicting`` leaves out its source alone.
+    result's ``rows`` are the satellite rows that this call added.
+
+    A conflict stops the load. With ``skip_conflicting`` it leaves out its
+    source alone. With ``set_conflicts_aside`` it costs only its own poll, which
+    goes to the poll quarantine with all its rates; there, two rate dates are a
+    conflict too.
     """
     wh.ensure()
+    if lookback is not O.ALL_ROWS:
+        load_log.start(wh)
     work_dir = os.path.join(wh.root, "_loads", f"{load_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     obs, held_back = batch_observations(wh, sources, lookback, until, only_source,
                                         stage_frames=stage_frames)
@@ -127,6 +145,11 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
         held_back = held_back.join(failed.select(F.col("source").alias("exchange_name")), "exchange_name", "left_anti")
         if sources is not None:
             sources = sources.join(failed, "source", "left_anti")
+    metrics = {}
+    if set_conflicts_aside:
+        polls = _materialise(V.conflicting_polls(candidates), os.path.join(work_dir, "conflicting"))
+        metrics["poll_quarantine"] = _set_aside(wh, obs, polls, load_ts)
+        candidates = candidates.join(polls, V.POLL, "left_anti")
     conflict = V.conflicting(candidates).limit(1).collect()
     if conflict:
         first = conflict[0]
@@ -139,7 +162,7 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
     else:
         declared = candidates.select("source", "rate_type").distinct()
 
-    metrics = {"stage_quarantine": _quarantine(wh, held_back)}
+    metrics["stage_quarantine"] = _quarantine(wh, held_back)
     for step in APPEND_STEPS:
         current = wh.read(step)
         if step == "vault_pairs":
@@ -155,6 +178,7 @@ def load(wh: Warehouse, load_ts: datetime, sources: DataFrame | None = None,
         metrics[step] = wh.append(step, delta, label=f"load_{step}")
         if stop_after == step:
             raise InterruptedLoad(f"stopped after appending {step}")
+    load_log.add_load(wh, load_ts)
     return LoadResult(load_ts=load_ts, rows=rows, metrics=metrics, work_dir=work_dir, failed=failed)
 
 

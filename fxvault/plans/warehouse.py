@@ -24,11 +24,14 @@ TABLES: dict[str, StructType] = {
     "vault_links": schemas.LINKS,
     "vault_rate_values": schemas.SATELLITE,
     "stage_quarantine": schemas.STAGE_QUARANTINE,
+    "poll_quarantine": schemas.POLL_QUARANTINE,
     "payload_quarantine": schemas.PAYLOAD_QUARANTINE,
     "payload_log": schemas.PAYLOAD_LOG,
     "vault_links_quarantine": schemas.LINKS,
     "vault_rate_values_quarantine": schemas.SATELLITE,
 }
+# Made from the satellite when it is first needed, so it isn't among the tables that start empty.
+LOAD_LOG = "load_log"
 STAGE_TABLES = ("stage_quotes", "stage_fixings")
 VAULT_TABLES = ("vault_pairs", "vault_rate_types", "vault_links", "vault_rate_values")
 
@@ -40,6 +43,10 @@ _APPEND_ORDER = {
 }
 
 
+def schema_of(name: str) -> StructType:
+    return schemas.LOAD_LOG if name == LOAD_LOG else TABLES[name]
+
+
 class Warehouse:
     """The stage, vault and quarantine tables under one root folder.
 
@@ -61,34 +68,34 @@ class Warehouse:
     def paths(self, name: str) -> list[str]:
         """Every folder or file that holds rows of a table."""
         given = [self.external[name]] if name in self.external else []
-        return given + ([self.path(name)] if not given or self.root and self._exists(name) else [])
+        return given + ([self.path(name)] if not given or self.root and self.exists(name) else [])
 
     def ensure(self, names=None) -> "Warehouse":
         """Create the tables that do not exist yet, empty, with their schemas."""
         for name in names or TABLES:
-            if self._exists(name):
+            if self.exists(name):
                 continue
             empty = self.spark.createDataFrame([], TABLES[name])
             empty.write.mode("append").parquet(self.path(name))
         return self
 
-    def _exists(self, name: str) -> bool:
+    def exists(self, name: str) -> bool:
+        """Whether the table has a folder here."""
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hadoop_path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(*self.paths(name))
+        return self.spark.read.schema(schema_of(name)).parquet(*self.paths(name))
 
     def appended(self, name: str) -> DataFrame:
         """The rows appended here, without those of a given table."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame, label: str | None = None) -> int:
         """Append rows in the table's column order; returns the count observed while writing."""
-        columns = [f.name for f in TABLES[name].fields]
-        out = df.select([F.col(c).cast(TABLES[name][c].dataType) for c in columns])
+        out = df.select([F.col(f.name).cast(f.dataType) for f in schema_of(name).fields])
         order = _APPEND_ORDER.get(name)
         if order:
             out = out.sortWithinPartitions(*order)

@@ -108,6 +108,19 @@ STAGE_QUARANTINE = _struct(
     ("reasons", ArrayType(StringType())),
 )
 
+# Polls that a load set aside because they were staged with different rates; one row per rate.
+POLL_QUARANTINE = _struct(
+    ("source", StringType()), ("pair", StringType()), ("rate_type", StringType()),
+    ("rate_timestamp", TimestampType()), ("rate_value", VAULT_RATE), ("rate_date", DateType()),
+    ("load_date", TimestampType()),
+)
+
+# What each load brought: per source and load time, the satellite rows and the range of their times.
+LOAD_LOG = _struct(
+    ("record_source", StringType()), ("load_date", TimestampType()), ("n_rows", LongType()),
+    ("first_rate_ts", TimestampType()), ("last_rate_ts", TimestampType()),
+)
+
 # Payloads that yielded no rate.
 PAYLOAD_QUARANTINE = _struct(
     ("payload_id", LongType()), ("source", StringType()), ("pair", StringType()),

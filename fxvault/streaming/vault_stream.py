@@ -3,7 +3,8 @@
 Both stage folders are read as file streams and unioned; each micro-batch is
 loaded with no watermark, since checkpointed offsets already say which stage
 files are new, and the load's anti joins absorb any replay. ``load_date`` is
-the start time of the micro-batch.
+the start time of the micro-batch. A poll staged with different rates goes to
+the poll quarantine, which names it; the stream goes on with all others.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def vault_stream(spark: SparkSession, wh: Warehouse, checkpoint: str,
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         started = datetime.now(timezone.utc)
         frames = _split(batch)
-        loads.load(wh, started, sources=None, lookback=ALL_ROWS, stage_frames=frames)
+        loads.load(wh, started, sources=None, lookback=ALL_ROWS, stage_frames=frames, set_conflicts_aside=True)
         if on_batch is not None:
             on_batch(epoch_id)
 
