@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 _INSIDE = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>"
 _REST_OF_TAG = rf"(?:{_INSIDE}|[^>]*+>)"
 # Comments, scripts and styles; one alternation, so whichever starts first wins.
+# What is never closed runs to the end of the page.
 HIDDEN_REGIONS = (
-    r"(?is)<!--.*?-->"
-    rf"|<script\b{_REST_OF_TAG}.*?</script\s*>"
-    rf"|<style\b{_REST_OF_TAG}.*?</style\s*>"
+    r"(?is)<!--.*?(?:-->|\z)"
+    rf"|<script\b{_REST_OF_TAG}.*?(?:</script\s*>|\z)"
+    rf"|<style\b{_REST_OF_TAG}.*?(?:</style\s*>|\z)"
 )
 # An a element ends with its end tag, or else before the next a element.
 _OPEN_A = rf"<a(?=[\s/>]){_REST_OF_TAG}"
@@ -39,72 +40,59 @@ TAG = rf"(?s)<(?=[a-zA-Z/!?]){_REST_OF_TAG}"
 # White space as Python's str.strip() sees it, no-break spaces included.
 EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
-# Named character references come from the HTML5 table of the standard
-# library; '&amp;' is decoded last so that '&amp;lt;' stays '&lt;'.
-NAMED_ENTITY = r"&([A-Za-z][A-Za-z0-9]{1,31});"
-AMP_ENTITY = ("&amp;", "&")
+# Named character references come from the HTML5 table of the standard library.
+# Some hold without a semicolon too, even if more letters follow; the longest counts.
+_BARE_NAMES = sorted((name for name in html.entities.html5 if not name.endswith(";")), key=len, reverse=True)
+NAMED_REFERENCE = r"^[A-Za-z][A-Za-z0-9]{1,31};"
+BARE_REFERENCE = rf"^(?:{'|'.join(_BARE_NAMES)})"
+NUMERIC_REFERENCE = r"^#(?:[xX]0*+([0-9a-fA-F]*+)|0*+([0-9]*+));?"
+HAS_DIGITS = r"^#(?:[0-9]|[xX][0-9a-fA-F])"
+# Numbers from 128 to 159 mean Windows-1252 characters, where that has one.
+_C1 = "".join(map(chr, range(0x80, 0xA0)))
+_WINDOWS_1252 = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(0x80, 0xA0))
+REPLACEMENT = "\ufffd"
 
 
-def _named_entity_table() -> dict[str, str]:
-    return {name[:-1]: text for name, text in html.entities.html5.items()
-            if name.endswith(";") and name != "amp;"}
-
-
-_MAX_CODE_POINT = 0x10FFFF
-
-
-def _code_point_char(code: Column) -> Column:
-    """The character of a Unicode code point, via its UTF-32 encoding."""
-    return F.when(
-        (code >= 1) & (code <= _MAX_CODE_POINT) & ~code.between(0xD800, 0xDFFF),
-        F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"),
-    )
-
-
-def _decode_numeric(text: Column, pattern: str, radix: int) -> Column:
-    codes = F.regexp_extract_all(text, F.lit(pattern), 1)
-    prefix = "&#" if radix == 10 else "&#x"
-
-    def step(acc: Column, digits: Column) -> Column:
-        value = F.conv(digits, radix, 10).try_cast("bigint")
-        char = _code_point_char(value)
-        return F.when(char.isNull(), acc).otherwise(
-            F.replace(acc, F.concat(F.lit(prefix), digits, F.lit(";")), char)
-        )
-
-    return F.aggregate(codes, text, step)
+def _character(code: Column) -> Column:
+    """The character that a numeric reference stands for; control characters and non-characters vanish."""
+    none = (code.between(1, 8) | (code == 11) | code.between(14, 31) | (code == 127)
+            | code.between(0xFDD0, 0xFDEF) | (code.bitwiseAND(F.lit(0xFFFE)) == 0xFFFE))
+    encoded = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return (F.when((code == 0) | (code > 0x10FFFF) | code.between(0xD800, 0xDFFF), REPLACEMENT)
+            .when(none, "").otherwise(F.translate(encoded, _C1, _WINDOWS_1252)))
 
 
 @lru_cache(maxsize=1)
-def _named_entity_json() -> str:
-    return json.dumps(_named_entity_table(), sort_keys=True)
-
-
-def _named_entity_map() -> Column:
-    """The entity table as one JSON literal; the optimizer folds it to a single map constant."""
-    return F.from_json(F.lit(_named_entity_json()), "map<string,string>")
+def _named_references_json() -> str:
+    return json.dumps({name: text for name, text in html.entities.html5.items() if name.endswith(";")}, sort_keys=True)
 
 
-def _decode_named(text: Column) -> Column:
-    names = F.regexp_extract_all(text, F.lit(NAMED_ENTITY), 1)
-    table = _named_entity_map()
+def _after_ampersand(text: Column) -> Column:
+    """Text that followed an '&', with the reference at its start decoded, if there is one."""
+    # One JSON literal, which the optimizer folds to a single map constant.
+    named = F.try_element_at(F.from_json(F.lit(_named_references_json()), "map<string,string>"),
+                             F.regexp_extract(text, NAMED_REFERENCE, 0))
+    bare = F.regexp_extract(text, BARE_REFERENCE, 0)
+    bare_text = F.try_element_at(F.from_json(F.lit(_named_references_json()), "map<string,string>"), F.concat(bare, F.lit(";")))
+    hexadecimal, decimal = (F.regexp_extract(text, NUMERIC_REFERENCE, group) for group in (1, 2))
+    # More digits than these are beyond all characters, whatever they say.
+    code = (F.when(F.length(F.concat(decimal, hexadecimal)) > 8, F.lit(1 << 32))
+            .when(hexadecimal != "", F.conv(hexadecimal, 16, 10).cast("bigint"))
+            .otherwise(F.coalesce(decimal.try_cast("bigint"), F.lit(0))))
 
-    def step(acc: Column, name: Column) -> Column:
-        char = F.try_element_at(table, name)
-        return F.when(char.isNull(), acc).otherwise(
-            F.replace(acc, F.concat(F.lit("&"), name, F.lit(";")), char))
+    def rest(pattern: str) -> Column:
+        return F.regexp_replace(text, pattern, "")
 
-    return F.aggregate(names, text, step)
+    return (F.when(text.rlike(HAS_DIGITS), F.concat(_character(code), rest(NUMERIC_REFERENCE)))
+            .when(named.isNotNull(), F.concat(named, rest(NAMED_REFERENCE)))
+            .when(bare != "", F.concat(bare_text, rest(BARE_REFERENCE)))
+            .otherwise(F.concat(F.lit("&"), text)))
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode named (HTML5) and numeric character references, '&amp;' last."""
-    decoded = _decode_named(text)
-    decoded = F.regexp_replace(decoded, r"&#0++(?=[0-9])", "&#")
-    decoded = _decode_numeric(decoded, r"&#([0-9]{1,7});", 10)
-    decoded = F.regexp_replace(decoded, r"&#[xX]0*+(?=[0-9a-fA-F])", "&#x")
-    decoded = _decode_numeric(decoded, r"&#x([0-9a-fA-F]{1,6});", 16)
-    decoded = F.replace(decoded, F.lit(AMP_ENTITY[0]), F.lit(AMP_ENTITY[1]))
+    """Decode all character references in one pass, so that what one gives is never read as another."""
+    parts = F.split(text, "&")
+    decoded = F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), _after_ampersand), ""))
     return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
 
 

@@ -1,5 +1,6 @@
 """Payload readers: the documented payload cases and a brute-force check on real pages."""
 
+import html
 import re
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -38,6 +39,10 @@ HTML_CASES = [
     (11, '<style>a{}</style><a class="x" href="/detailed/usd?tab=1000" title="a>b">7,1</a>'
          + A.format("7,2"), "ok", Decimal("7.1"), Decimal("7.2")),
 ]
+HTML_CASES += [
+    (12, A.format("78,50&nbsp") + A.format("&#55;9,1&#x30;") + "<!-- " + A.format("3,3"), "ok", Decimal("78.5"), Decimal("79.1")),
+    (13, A.format("78,50") + "<script>var s = 1;" + A.format("79,10"), "unavailable", Decimal("78.5"), None),
+]
 XML_CASES = [
     (21, "<Rates><Record><Value>79,1285</Value></Record></Rates>", "ok", Decimal("79.1285")),
     (22, "<Rates><Record><Value>1,5</Value></Record><Record><Value>2</Value></Record></Rates>", "ok",
@@ -104,6 +109,14 @@ def test_nested_anchor_text(readings):
     assert readings[10].purchase_text == "78,50"
 
 
+def test_references_are_decoded_as_in_the_standard_library(spark):
+    texts = ["a &#38;amp; b", "&amp;lt;", "79,10&nbsp", "&notit; &notin; &notin", "&#0; &#x80;&#150; &#129;", "&#xD800;&#1114112;",
+             "&#99999999999999999999;", "&#x10FFFF;&#x1F600;&#65", "&#1;&#11;&#xFDD0;x", "&", "&&amp", "&#;&#x;&;", "&copy2025 &COPY;",
+             "&unknown; &Unknown", "&ltgt;&gt", "&#00065;&#X041;", "&NotEqualTilde;", "&#13;|&#10;|&#9;", "none"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", H.decode_entities(F.col("t")).alias("got"))
+    assert {r.t: r.got for r in rows.collect()} == {t: html.unescape(t) for t in texts}
+
+
 def test_comma_decimal(spark):
     texts = ["78,50", "1 078,5", "1,078.5", "", "nan", "inf", "1_0", "-0,5", "12", ",5",
              "1" * 21, "0," + "1" * 19, "+3,25"]
