@@ -35,9 +35,9 @@ LOAD_LOG = "load_log"
 STAGE_TABLES = ("stage_quotes", "stage_fixings")
 VAULT_TABLES = ("vault_pairs", "vault_rate_types", "vault_links", "vault_rate_values")
 
-# Sort keys of appended files, so Parquet row-group statistics can skip data.
+# Sort keys of appended files, so that Parquet's statistics can skip data. Loads look for satellite rows by time.
 _APPEND_ORDER = {
-    "vault_rate_values": ["link_hk", "rate_timestamp"],
+    "vault_rate_values": ["rate_timestamp", "link_hk"],
     "stage_quotes": ["exchange_name", "timestamp"],
     "stage_fixings": ["exchange_name", "timestamp"],
 }

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fxvault import session as fx_session
 from fxvault.operators.status import source_watermark
 from fxvault.plans import load_log, loads
+from fxvault.plans.compact import compact_vault
+from fxvault.plans.warehouse import VAULT_TABLES, Warehouse
 from fxvault.schemas import STAGE_FIXINGS, STAGE_QUOTES
 from fxvault.streaming.vault_stream import vault_stream
 from test_keys_and_example import loaded_example, mart_of, new_warehouse, sources
@@ -112,3 +114,25 @@ def test_links_with_one_key_are_stored_once(spark):
     assert links.count() == links.select("link_hk").distinct().count() == 2
     assert {r.record_source for r in links.collect()} == {"Bank"}
     assert mart_of(wh).count() == 4
+
+
+def test_merging_keeps_all_rows_in_few_files(spark):
+    """After many loads a merge leaves a file per table, and a load adds to it what it would have added before."""
+    wh = loaded_example(spark, "scattered")
+    satellite = wh.read("vault_rate_values")
+    copies = spark.createDataFrame(satellite.collect(), satellite.schema)
+    wh.append("vault_rate_values", copies.limit(2).repartition(2))
+    wh.append("vault_rate_values", copies.limit(1).withColumn("link_hk", F.lit("no link")).withColumn("rate_date", F.lit(None).cast("date")))
+    before = {name: wh.read(name) for name in VAULT_TABLES}
+    files = {name: sorted(frame.inputFiles()) for name, frame in before.items()}
+
+    merged = compact_vault(wh, Warehouse(spark, fx_session.new_run_dir(spark, "merged")))
+    for name, frame in before.items():
+        assert sorted(map(str, merged.read(name).collect())) == sorted(map(str, frame.collect()))
+        assert len(merged.read(name).inputFiles()) == 1
+        assert sorted(wh.read(name).inputFiles()) == files[name]
+    added = []
+    for vault in (wh, merged):
+        vault.append("stage_quotes", quotes(spark, ("new", 20, "ligovka.ru", "USDRUB", "77", "78")))
+        added.append(sorted(map(tuple, loads.load(vault, NOON + timedelta(days=1), sources(spark)).rows.collect())))
+    assert added[0] == added[1] and len(added[0]) == 2

@@ -11,8 +11,8 @@ from fxvault import session as fx_session
 from fxvault.functions.cron import fires_on, minutes_of_day
 from fxvault.plans.catalog import ensure_tables, scan_table
 from fxvault.plans.warehouse import Warehouse
-from fxvault.schemas import CURRENCY_REFS, RATE_SOURCES
-from fxvault.sources.fetch import fetch_payloads
+from fxvault.schemas import CURRENCY_REFS, RATE_SOURCES, RESPONSES
+from fxvault.sources.fetch import fetch_payloads, fetch_unanswered
 from fxvault.sources.jdbc import connection_from_env
 from fxvault.sources.requests import rate_request_urls, scheduled_requests
 from fxvault.sources.tables import Tables
@@ -52,6 +52,29 @@ def test_a_dead_host_costs_only_its_own_request(spark):
     assert got.collect() == got.collect()
 
 
+def test_a_fetch_that_broke_off_is_finished(spark):
+    # Made-up hosts: b is dead, and c takes the whole run down the first time.
+    def answer(request, fatal):
+        if request.source == "b":
+            raise ConnectionError("no connection")
+        if fatal and request.source == "c":
+            raise SystemExit("the run is stopped")
+        return 503, None if request.source == "a" else request.url
+
+    requests = spark.createDataFrame([(i, source, "USDRUB", "u") for i, source in enumerate("abcd")],
+                                     "payload_id long, source string, pair string, url string").coalesce(1)
+    log = fx_session.new_run_dir(spark, "response_log")
+    with pytest.raises(Exception, match="stopped|SystemExit|crashed|exited"):
+        fetch_unanswered(requests.orderBy("payload_id"), lambda r: answer(r, True), 1, log, 1)
+    before = {r.source for r in spark.read.schema(RESPONSES).parquet(log).collect()}
+    assert "c" not in before
+    for more in (0, 1):
+        got = fetch_unanswered(requests, lambda r: answer(r, False), 2, log)
+        assert {r.source: (r.answered, r.status, r.body, r.n_sent) for r in got.collect()} == {
+            "a": (True, 503, None, 1), "b": (False, None, None, 1 + more + ("b" in before)),
+            "c": (True, 503, "u", 1), "d": (True, 503, "u", 1)}
+
+
 @pytest.mark.parametrize("cron, days, minutes", [
     ("0 */3 * * *", 30, [0, 180, 360, 540, 720, 900, 1080, 1260]),
     ("5,50 9-10 * * mon-fri", 21, [545, 590, 605, 650]),
