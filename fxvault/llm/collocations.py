@@ -26,13 +26,13 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcd
 STOP = b"."
 REST = 0
 # Stripes are dealt out by their prefix in so many buckets per shuffle partition.
-BUCKETS_PER_PARTITION = 4
+BUCKETS_PER_PARTITION = 2
 # A prefix that makes up more than one word in so many has its stripe dealt out by next words.
 HOT_SHARE = 4096
 # The filter of frequent phrases has 2 ** FILTER_BITS bits, whatever the corpus: 16 MB.
 FILTER_BITS = 27
 # Words that a task holds before it hands its stripes on, and entries that it merges together.
-WORDS_AT_ONCE, ENTRIES_AT_ONCE = 1 << 22, 1 << 21
+WORDS_AT_ONCE, ENTRIES_AT_ONCE = 1 << 21, 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
