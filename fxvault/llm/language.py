@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxvault.llm.frames import balanced_sample
+from fxvault.llm.frames import balanced_sample, spare_name
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 EMBEDDING, FILTERS = 8, 16
 # Bounds of the training sample: documents of each language, and windows of a document.
 SAMPLE_PER_LANGUAGE = 1000
-SAMPLE_BYTES = 32_768
 WINDOWS_PER_SAMPLE = 4
 WINDOWS_AT_ONCE = 128
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -94,22 +90,21 @@ class ByteNetwork:
 def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
     """Train on a bounded sample of ``docs`` (text, lang); rows without text or lang don't count.
 
-    At most about ``per_language`` texts of each language of up to SAMPLE_BYTES
-    bytes are read, and evenly spread windows of each. None without any.
+    About ``per_language`` texts of each language are drawn, whatever their
+    length, and up to WINDOWS_PER_SAMPLE evenly spread windows of each are read.
+    None without any.
     """
-    rows = docs.select("text", "lang").where(
-        F.col("lang").isNotNull() & (F.octet_length("text") > 0) & (F.octet_length("text") <= SAMPLE_BYTES))
-    sample = balanced_sample(rows, "lang", per_language).withColumn("text", F.col("text").cast("binary")).toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
-    if not sample.num_rows:
+    last = F.floor((F.octet_length("text") - 1) / WINDOW)
+    places = F.array_distinct(F.array(*(F.floor(last * k / (WINDOWS_PER_SAMPLE - 1)) for k in range(WINDOWS_PER_SAMPLE))))
+    taken = F.transform(places, lambda place: F.substring(
+        F.col("text").cast("binary"), (place * WINDOW + 1).cast("int"), F.lit(WINDOW)))
+    rows = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0)).select("lang", taken.alias("windows"))
+    sample = sorted((r["lang"], *map(bytes, r["windows"])) for r in balanced_sample(rows, "lang", per_language).collect())
+    if not sample:
         return None
-    labels = sorted(set(sample.column("lang").to_pylist()))
-    found, names = [], []
-    for text, lang in zip(sample.column("text").to_pylist(), sample.column("lang").to_pylist()):
-        own = windows(text)
-        own = own[np.unique(np.linspace(0, len(own) - 1, WINDOWS_PER_SAMPLE).astype(int))]
-        found.append(own)
-        names += [labels.index(lang)] * len(own)
+    labels = sorted({lang for lang, *_ in sample})
+    found = [windows(own) for _, *texts in sample for own in texts]
+    names = [labels.index(lang) for lang, *texts in sample for _ in texts]
     return ByteNetwork(labels).fit(np.concatenate(found), np.array(names))
 
 
@@ -137,7 +132,7 @@ def languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
         waiting = 0
         for i, text in enumerate(texts.to_pylist()):
-            if model is None or not text or not LETTER.search(text):
+            if model is None or not text or not any(map(str.isalpha, text)):
                 continue
             own = windows(text.encode())
             for start in range(0, len(own), WINDOWS_AT_ONCE):
@@ -155,5 +150,6 @@ def languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
                         pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    found = docs.select(*kept, predict("text").alias("_predicted"))
-    return found.select(*kept, F.col("_predicted.lang").alias("lang_pred"), F.col("_predicted.score").alias("score"))
+    name = spare_name(docs, "predicted")
+    found = docs.select(*kept, predict("text").alias(name))
+    return found.select(*kept, F.col(f"{name}.lang").alias("lang_pred"), F.col(f"{name}.score").alias("score"))
