@@ -120,13 +120,14 @@ def encode_documents(docs: DataFrame, definition: str, frequent: int = FREQUENT_
                 (pa.int64(), pa.binary(), pa.string()))], names=["text_key", "place", "word"])
 
     def number_words(batches):
-        """Each document's word numbers, -1 for words without one; split into bytes of equal weight they pack well."""
+        """Each document's word numbers from 1, with 0 for words without one, as UTF-8: small numbers take few bytes."""
         number, pack = word_numbers(numbered), zstandard.ZstdCompressor(level=3)
         for batch in batches:
             packed = []
             for text in batch.column(1).to_pylist():
-                row = np.array([number.get(w, -1) for w in split(text)], "<i4")
-                packed.append(pack.compress(row.view(np.uint8).reshape(-1, 4).T.tobytes()))
+                row = np.array([number.get(w, -1) for w in split(text)], "<i4") + 1
+                packed.append(pack.compress(row.tobytes().decode("utf-32-le", "surrogatepass")
+                                            .encode("utf-8", "surrogatepass")))
             yield pa.record_batch([batch.column(0), batch.column(2), pa.array(packed, pa.binary())],
                                   names=["doc_id", "text_key", "packed"])
 
@@ -139,13 +140,13 @@ def encode_documents(docs: DataFrame, definition: str, frequent: int = FREQUENT_
     pieces = docs.sparkSession.sparkContext.broadcast(id_pieces(definition))
 
     def assemble(batches):
-        ids_of, piece, unpack = from_driver(numbered).column("ids").to_pylist(), pieces.value, zstandard.ZstdDecompressor()
+        ids_of = [None, *from_driver(numbered).column("ids").to_pylist()]
+        piece, unpack = pieces.value, zstandard.ZstdDecompressor()
         for batch in batches:
             ids, texts = [], []
             for packed, others in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                planes = np.frombuffer(unpack.decompress(packed), np.uint8).reshape(4, -1)
-                row = np.ascontiguousarray(planes.T).view("<i4").ravel().tolist()
-                parts = [ids_of[i] if i >= 0 else None for i in row]
+                row = unpack.decompress(packed).decode("utf-8", "surrogatepass")
+                parts = [ids_of[i] for i in map(ord, row)]
                 for other in others or ():
                     parts[int.from_bytes(other[:4], "little")] = other[4:]
                 joined = np.frombuffer(b"".join(parts), form)
