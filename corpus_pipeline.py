@@ -12,23 +12,36 @@ from pyspark.sql import functions as F
 from fxvault.llm import bpe, decontamination, lines, near_duplicates, quality
 from fxvault.llm.frames import prepare, spare_name
 from fxvault.llm.jobs import KEPT_FROM_SCORE, tokenizer_definition
+from fxvault.llm.quality_rules import SPACE_CHARACTERS
 from fxvault.session import new_run_dir
 from fxvault.sources.tables import read_table
 
 
+def _nested(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns in one named row, so that no operator takes them for its own."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+
+
+def _as_before(nested: DataFrame, docs: DataFrame) -> DataFrame:
+    """Undo ``_nested``: the columns of ``docs``, with the text that ``nested`` has now."""
+    return nested.select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, doesn't reject."""
     model = quality.fit(docs, read_table(prepare(spark), folder, "labels"))
-    return (quality.quality_scores(docs, model).where(F.col("score") >= KEPT_FROM_SCORE)
-            .select(*docs.columns))
+    good = quality.quality_scores(_nested(docs), model).where(F.col("score") >= KEPT_FROM_SCORE)
+    return _as_before(good, docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that an earlier one has; those that lose all their text go."""
     prepare(spark)
-    cleaned = lines.without_repeated_lines(docs)
-    return (cleaned.where((F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0))
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    cleaned = lines.without_repeated_lines(_nested(docs))
+    left = cleaned.where((F.col("n_removed") == 0) | (F.length(F.btrim("text", F.lit(SPACE_CHARACTERS))) > 0))
+    result = _as_before(left, docs)
+    return result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
+        if "n_chars" in docs.columns else result
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
