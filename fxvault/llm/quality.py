@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -17,21 +19,40 @@ GRAM_BYTES = (3, 4)
 DIMENSIONS = 16
 # Bounds of the training sample: documents of each label, and bytes of a document.
 SAMPLE_PER_LABEL = 4000
-SAMPLE_BYTES = 32_768
+SAMPLE_BYTES, SAMPLE_PIECES = 32_768, 4
 READ_AT_ONCE = 1 << 20
+SPACE = re.compile(rb"\s")
 
 
-def features(text: bytes) -> np.ndarray:
-    """Bucket of every word and of every run of 3 and of 4 bytes of a text, repeats included."""
+def _word_buckets(text: bytes) -> np.ndarray:
     words = text.split()
-    found = [np.fromiter(map(xxhash.xxh3_64_intdigest, words, repeat(1)), np.uint64, len(words))]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words, repeat(1)), np.uint64, len(words))
+    return (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
+def _run_buckets(text: bytes, size: int) -> np.ndarray:
     data = np.frombuffer(text, np.uint8).astype(np.uint32)
+    mixed = np.full(max(len(data) - size + 1, 0), size, np.uint32)
+    for i in range(size if len(mixed) else 0):
+        mixed = (mixed ^ data[i:i + len(mixed)]) * np.uint32(0x01000193)
+    return ((mixed ^ (mixed >> np.uint32(15))) & np.uint32(BUCKETS - 1)).astype(np.int64)
+
+
+def features(text: bytes, at_once: int = READ_AT_ONCE) -> Iterator[np.ndarray]:
+    """Bucket of every word and of every run of 3 and of 4 bytes of a text, repeats included.
+
+    They come in portions of about ``at_once`` bytes of text. No word or run is
+    lost or cut where two portions meet.
+    """
+    start = 0
+    while start < len(text):
+        space = SPACE.search(text, start + at_once)
+        end = space.end() if space else len(text)
+        yield _word_buckets(text[start:end])
+        start = end
     for size in GRAM_BYTES:
-        mixed = np.full(max(len(data) - size + 1, 0), size, np.uint32)
-        for i in range(size if len(mixed) else 0):
-            mixed = (mixed ^ data[i:i + len(mixed)]) * np.uint32(0x01000193)
-        found.append((mixed ^ (mixed >> np.uint32(15))).astype(np.uint64))
-    return (np.concatenate(found) & np.uint64(BUCKETS - 1)).astype(np.int64)
+        for start in range(0, len(text), at_once):
+            yield _run_buckets(text[start:start + at_once + size - 1], size)
 
 
 def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, rate: float = 0.5,
@@ -49,7 +70,7 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, rate: float =
     room = sum(min(3 * len(text), BUCKETS) for text in texts)
     buckets, shares, ends = np.empty(room, np.int32), np.empty(room, np.float32), [0]
     for text in texts:
-        ids, counts = np.unique(features(text), return_counts=True)
+        ids, counts = np.unique(np.concatenate([np.empty(0, np.int64), *features(text)]), return_counts=True)
         ends.append(ends[-1] + len(ids))
         buckets[ends[-2]:ends[-1]] = ids
         shares[ends[-2]:ends[-1]] = counts / max(counts.sum(), 1)
@@ -75,14 +96,18 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, rate: float =
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> tuple[np.ndarray, float]:
     """Train on a bounded sample of the rows of ``labels`` (doc_id, quality 0 or 1).
 
-    At most about ``per_label`` documents of each label are read, and of those
-    only texts of up to SAMPLE_BYTES bytes. Without any, every score is 0.5.
+    At most about ``per_label`` documents of each label are read. Of a text of
+    over SAMPLE_BYTES bytes, SAMPLE_PIECES evenly spread pieces of that size
+    together stand for the whole. Without any, every score is 0.5.
     """
     rated = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where(
         "doc_id is not null and quality in (0, 1)")
     sample = balanced_sample(rated, "quality", per_label)
-    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .where(F.octet_length("text") <= SAMPLE_BYTES)
+    text, size = F.col("text").cast("binary"), SAMPLE_BYTES // SAMPLE_PIECES
+    step = (F.octet_length("text") - size) / (SAMPLE_PIECES - 1)
+    pieces = F.concat(*(F.substring(text, F.floor(step * k).cast("int") + 1, F.lit(size)) for k in range(SAMPLE_PIECES)))
+    rows = (docs.where(F.col("text").isNotNull())
+            .select("doc_id", F.when(F.octet_length("text") <= SAMPLE_BYTES, text).otherwise(pieces).alias("text"))
             .join(F.broadcast(sample), "doc_id").select("doc_id", "text", "quality").toArrow())
     rows = rows.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     if not rows.num_rows:
@@ -93,7 +118,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -
 def quality_scores(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """All columns of ``docs`` plus ``score``, the probability of label 1.
 
-    Whole texts are read, long ones in blocks. A null or empty text has no
+    Whole texts are read, long ones in portions. A null or empty text has no
     features, so the bias alone decides. A column named score is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -101,8 +126,7 @@ def quality_scores(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
     def score(text: bytes | None) -> float:
         weights, bias = shared.value
         total = count = 0
-        for start in range(0, len(text or b""), READ_AT_ONCE):
-            found = features(text[start:start + READ_AT_ONCE])
+        for found in features(text or b""):
             total, count = total + float(weights[found].sum(dtype=np.float64)), count + len(found)
         return float(1 / (1 + np.exp(-(total / max(count, 1) + bias))))
 
