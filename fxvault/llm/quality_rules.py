@@ -13,7 +13,6 @@ from fxvault.llm.frames import stored
 SPACE_CHARACTERS = " \t\n\x0b\f\r"
 SPACE = r"[\x20\x09-\x0D]+"
 RUN_WORDS = 3
-ROUNDS = 20
 # First guess of how often a rule votes each way, for good and for bad texts.
 FIRST_RATES = {"good": {1: 0.6, -1: 0.02}, "bad": {1: 0.4, -1: 0.25}}
 FIRST_SHARE_GOOD = 0.8
@@ -101,7 +100,7 @@ def _good(model: dict) -> Column:
     return good / (good + (1 - model["share"]) * _likelihood(model["bad"]))
 
 
-def estimate(votes: DataFrame, names: list[str], rounds: int = ROUNDS) -> dict:
+def estimate(votes: DataFrame, names: list[str]) -> dict:
     """Voting rates of each rule for good and for bad texts, and the share of good texts.
 
     Expectation maximisation over the counts of distinct vote patterns, of which
@@ -110,7 +109,7 @@ def estimate(votes: DataFrame, names: list[str], rounds: int = ROUNDS) -> dict:
     """
     patterns = stored(votes.groupBy(*names).count(), "votes")
     model = {"share": FIRST_SHARE_GOOD, **{side: {n: dict(rate) for n in names} for side, rate in FIRST_RATES.items()}}
-    for _ in range(rounds):
+    while True:
         weighed = patterns.withColumn("good", F.col("count") * _good(model)).withColumn(
             "bad", F.col("count") - F.col("good"))
         sums = weighed.agg(*(F.sum(side).alias(side) for side in FIRST_RATES), *(
