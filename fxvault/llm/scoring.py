@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ TRIE_ROWS = 1 << 18
 # Grams that a task counts before it hands them on, and texts and bytes that it takes apart together.
 GRAMS_AT_ONCE = 1 << 21
 TEXTS_AT_ONCE, BYTES_AT_ONCE = 500, 1 << 20
+# Grams whose scores are gathered together, few enough for a processor's cache.
+SCORES_AT_ONCE = 1 << 13
 # No word has white space in it. These bytes stand for a word's edge and for the text's end.
 EDGE, END = b" ", b"\n"
 
@@ -38,17 +42,23 @@ def _positions(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     are predicted. The history runs on across words. Bytes count from 1, so that
     a zero in a history means that it is shorter.
     """
-    spelled = [EDGE + EDGE.join(tokens(t)) for t in texts]
-    data = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64) + 1
+    # The bytes in front of each text keep the one before it out of its histories.
+    spelled = [b"\0" * ORDER + EDGE + EDGE.join(tokens(t)) for t in texts]
+    grams = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64) + 1
     sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    place = np.arange(len(data)) - starts
-    history = np.zeros(len(data), np.int64)
-    for back in range(1, ORDER + 1):
-        shifted = np.concatenate([np.zeros(back, np.int64), data[:-back]]) if len(data) > back else data * 0
-        history |= np.where(place >= back, shifted, 0) << (9 * (back - 1))
-    inner = place > 0
-    return data[inner], history[inner], np.repeat(np.arange(len(texts)), sizes)[inner]
+    front = (np.cumsum(sizes) - sizes)[:, None] + np.arange(ORDER + 1)
+    grams[front[:, :-1]] = 0
+    length = 1
+    while length <= ORDER:
+        # Two grams that touch or overlap make a longer one.
+        step = min(length, ORDER + 1 - length)
+        longer = grams.copy()
+        longer[step:] |= grams[:-step] << 9 * step
+        grams, length = longer, length + step
+    inner = np.ones(len(grams), bool)
+    inner[front] = False
+    grams = grams[inner]
+    return grams & 511, grams >> 9, np.repeat(np.arange(len(texts)), sizes - ORDER - 1)
 
 
 def _portions(texts: list[bytes | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -162,6 +172,23 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+class GramScores:
+    """Adds up the scores of known grams, text by text."""
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray):
+        self.grams = pd.Index(grams)
+        # The last row stands for all other grams.
+        self.scores = np.vstack([scores, np.zeros(scores.shape[1])])
+
+    def __call__(self, grams: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(sums of each text, whether each gram is unknown); ``text`` has each gram's text number, ascending from 0."""
+        at = self.grams.get_indexer(grams)
+        first = np.flatnonzero(np.diff(text, prepend=-1))
+        cuts = np.union1d(first, np.arange(0, len(at), SCORES_AT_ONCE))
+        sums = np.array([np.einsum("ij->j", self.scores.take(at[a:b], axis=0)) for a, b in pairwise([*cuts, len(at)])])
+        return np.add.reduceat(sums, np.searchsorted(cuts, first)), at < 0
+
+
 def _predicted(grams: np.ndarray, counts: np.ndarray, given: np.ndarray, given_counts: np.ndarray) -> np.ndarray:
     """Scores of ``grams`` under each part and under all; ``given`` has the counts of contexts of up to two bytes."""
     codes, weights = [given], [given_counts]
@@ -277,7 +304,7 @@ def score_documents(docs: DataFrame, chosen: Column, groups: str = "lang", most_
             out = [[] for _ in names]
             for doc, text, key in zip(*(c.to_pylist() for c in batch.columns)):
                 found = tokens(text)
-                at = np.fromiter((number.get(w, -1) for w in found), np.int64, len(found))
+                at = np.fromiter(map(number.get, found, repeat(-1)), np.int64, len(found))
                 # No text has this word, and each document has its own, so that these rows spread.
                 rows = [(EDGE + b"%d" % key, 1, 1, len(found), table[at].sum(axis=0).tolist())]
                 rows += [(w, n, 0, 0, None) for w, n in Counter(found[i] for i in np.flatnonzero(at < 0)).items()]
@@ -289,16 +316,11 @@ def score_documents(docs: DataFrame, chosen: Column, groups: str = "lang", most_
 
     def run_grams(batches):
         table = from_driver(near_grams)
-        known, scores = table.column("gram").to_numpy(), _matrix(table.column("scores"), models)
-        order = np.argsort(known)
-        # The last row stands for all other grams.
-        known, scores = np.append(known[order], 1 << GRAM_BITS), np.vstack([scores[order], np.zeros(models)])
+        known = GramScores(table.column("gram").to_numpy(), _matrix(table.column("scores"), models))
         for batch in batches:
             for first, found, text in _portions(batch.column(1).to_pylist()):
-                at, n_texts = np.searchsorted(known, found), int(text[-1]) + 1
-                far = known[at] != found
-                at[far] = len(known) - 1
-                sums = np.column_stack([np.bincount(text, s[at], n_texts) for s in scores.T])
+                sums, far = known(found, text)
+                n_texts = len(sums)
                 rest, n = np.unique(text[far] << GRAM_BITS | found[far], return_counts=True)
                 # No gram is negative, and each document has its own number, so that these rows spread.
                 key = batch.column(2).to_numpy()[first:first + n_texts]

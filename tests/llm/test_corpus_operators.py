@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from math import log10
 from pathlib import Path
+from time import process_time
 import os
 
 import numpy as np
@@ -138,6 +139,29 @@ def test_scores_follow_the_order_of_words(spark):
         assert (abs(found[6] - found[7]) > 0.1) == bool(trained)
 
 
+def test_gram_scores_add_up_faster_than_a_search():
+    """Sums are those of each gram's own scores, and take less time than a binary search for each gram."""
+    def seconds(run):
+        def once():
+            start = process_time()
+            run()
+            return process_time() - start
+        return min(once() for _ in range(4))
+
+    draw = np.random.default_rng(0)
+    grams = np.unique(draw.integers(0, 1 << 40, 1 << 19))
+    scores = draw.random((len(grams), 6))
+    at = draw.integers(0, len(grams), 1 << 20)
+    found, text = grams[at], np.sort(draw.integers(0, 40, len(at)))
+    found[::7] = -5
+    add_up = scoring.GramScores(grams, scores)
+    sums, unknown = add_up(found, text)
+    assert (unknown == (found == -5)).all()
+    expected = [scores[at[(text == t) & ~unknown]].sum(axis=0) for t in range(40)]
+    assert sums == pytest.approx(np.array(expected))
+    assert seconds(lambda: add_up(found, text)) < seconds(lambda: np.searchsorted(grams, found))
+
+
 def test_predictions_sum_to_one():
     """Over all 256 byte values, the probabilities after any history add up to one."""
     import pyarrow as pa
