@@ -25,8 +25,8 @@ LONGEST = 4
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 STOP = b"."
 REST = 0
-# Stripes are dealt out by their prefix in so many buckets per shuffle partition.
-BUCKETS_PER_PARTITION = 2
+# Stripes are dealt out by their prefix in buckets: one for so many words of the corpus, and no fewer than the second.
+WORDS_PER_BUCKET, LEAST_BUCKETS = 1 << 22, 64
 # A prefix that makes up more than one word in so many has its stripe dealt out by next words.
 HOT_SHARE = 4096
 # The filter of frequent phrases has 2 ** FILTER_BITS bits, whatever the corpus: 16 MB.
@@ -161,16 +161,12 @@ def _stripes(codes: np.ndarray, numbers: np.ndarray, length: int, known: PhraseF
     return bucket[order].astype(np.int64), [c[order] for c in words[:length]], words[length][order], n[order]
 
 
-def merged_stripes(docs: DataFrame, lengths: range, known, least: int) -> DataFrame:
-    """(lang, prefix, next, n): the stripes of all prefixes of the given numbers of words, an entry a row.
+def packed_stripes(docs: DataFrame, lengths: range, known, buckets: int) -> DataFrame:
+    """The stripes of all prefixes of the given numbers of words, a row for each bucket of a run of texts.
 
     ``known`` is a broadcast filter of the frequent phrases of ``lengths[0]``
-    words. Tasks count into stripes of their own and ship these whole, in
-    buckets; where the buckets meet, they are merged entry by entry. Entries of
-    fewer than ``least`` go to REST. Stripes of a smaller total are left out.
+    words. Very frequent prefixes have as many buckets of their own.
     """
-    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def run(batches):
         for language, words, numbers in _numbered(batches, lengths[-1]):
             codes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) | np.uint64(1)
@@ -191,6 +187,18 @@ def merged_stripes(docs: DataFrame, lengths: range, known, least: int) -> DataFr
                     pa.ListArray.from_arrays(in_entries, n.astype(np.int32))],
                     names=["lang", "length", "bucket", "prefix", "sizes", "next", "n"])
 
+    return docs.mapInArrow(run, "lang string, length long, bucket long, prefix array<long>, sizes array<int>, "
+                                "next array<long>, n array<int>")
+
+
+def merged_stripes(docs: DataFrame, lengths: range, known, least: int, buckets: int) -> DataFrame:
+    """(lang, prefix, next, n): the stripes of all prefixes of the given numbers of words, an entry a row.
+
+    Tasks count into stripes of their own and ship these whole, in buckets (see
+    ``packed_stripes``); where the buckets meet, they are merged entry by entry.
+    Entries of fewer than ``least`` go to REST. Stripes of a smaller total are
+    left out.
+    """
     def merge(batches):
         def merged():
             return [_summed([np.concatenate(c) for c in zip(*(columns for columns, _ in held))],
@@ -228,9 +236,7 @@ def merged_stripes(docs: DataFrame, lengths: range, known, least: int) -> DataFr
             yield finished()
 
     keys = ["lang", "length", "bucket"]
-    return (docs.mapInArrow(run, "lang string, length long, bucket long, prefix array<long>, sizes array<int>, "
-                                 "next array<long>, n array<int>")
-            .repartition(*keys).sortWithinPartitions(*keys)
+    return (packed_stripes(docs, lengths, known, buckets).repartition(*keys).sortWithinPartitions(*keys)
             .mapInArrow(merge, "lang string, prefix array<long>, next long, n long"))
 
 
@@ -270,13 +276,17 @@ def collocations(docs: DataFrame, least: int = 30, subsumed_percent: int = 80, m
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).dropna()
     counts = stored(word_counts(docs), "phrases")
     sizes, words = counts.groupBy("lang").agg(F.sum("n").alias("n")), counts.where(F.col("n") >= least)
-    hot_from = (counts.agg(F.sum("n")).first()[0] or 0) / HOT_SHARE
+    n_words = counts.agg(F.sum("n")).first()[0] or 0
+    hot_from, buckets = n_words / HOT_SHARE, max(LEAST_BUCKETS, n_words // WORDS_PER_BUCKET)
 
     def filtered(phrases: DataFrame):
         return docs.sparkSession.sparkContext.broadcast(PhraseFilter(phrases, hot_from))
 
-    pairs = stored(merged_stripes(docs, range(1, 2), filtered(words.select(F.array("code").alias("phrase"), "n")), least), "phrases")
-    more = stored(merged_stripes(docs, range(2, LONGEST), filtered(_extensions(pairs)), least), "phrases")
+    def merged(lengths: range, phrases: DataFrame) -> DataFrame:
+        return stored(merged_stripes(docs, lengths, filtered(phrases), least, buckets), "phrases")
+
+    pairs = merged(range(1, 2), words.select(F.array("code").alias("phrase"), "n"))
+    more = merged(range(2, LONGEST), _extensions(pairs))
     stripes = pairs.unionByName(more)
     totals = stored(stripes.groupBy("lang", "prefix").agg(
         F.sum("n").alias("total"), F.max(F.when(F.col("next") != REST, F.col("n"))).alias("after")), "phrases")

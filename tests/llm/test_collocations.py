@@ -44,3 +44,24 @@ def test_phrases_match_a_count_of_every_phrase(spark, odd_documents, most):
 
 def test_no_documents_give_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_shipped_rows_do_not_grow_with_the_partitions(spark, monkeypatch):
+    """Each task ships a row per bucket; more shuffle partitions must not cut the same words into more rows."""
+    docs = spark.createDataFrame([(words(seed, 3000), "en") for seed in range(4)], "text string, lang string").coalesce(1)
+    sizes, repartition = [], type(docs).repartition
+
+    def counted(frame, *keys):
+        sizes[-1].append(frame.count())
+        return repartition(frame, *keys)
+
+    monkeypatch.setattr(type(docs), "repartition", counted)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (8, 300):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            sizes.append([])
+            collocations(docs, least=6)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(sizes[0]) == 2 and sizes[0] == sizes[1]
